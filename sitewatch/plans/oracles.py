@@ -1,0 +1,7 @@
+"""DuckDB SQL stating what some queries return, used to test them.
+
+Each statement runs over the input tables registered as views under their
+own names.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
