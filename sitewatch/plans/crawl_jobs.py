@@ -199,3 +199,21 @@ def cluster_report(spark: SparkSession, data_dir: str, out_path: str | None = No
     out_path = out_path or fresh_output_dir(spark, "clusters")
     sinks.write_report(C.cluster_report(keyword_clusters(spark, data_dir)), out_path)
     return sinks.read_report(spark, out_path, schemas.CLUSTER_REPORT)
+
+
+# Reference SQL (DuckDB) for the registry queries.
+
+ATTACH_SITE_SQL = r"""
+WITH c AS (SELECT DISTINCT site, report_date FROM page_fetches)
+SELECT c.site, c.report_date, r.domain, r.site_url,
+       regexp_extract(r.site_url, '^(.*?://[^/]*)', 1) AS origin, r.brand_name,
+       regexp_replace(regexp_replace(lower(r.domain), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS slug,
+       r.tracked_keywords
+FROM c JOIN site_registry r ON lower(c.site) = lower(r.domain)
+"""
+
+UNKNOWN_SITE_REJECTS_SQL = r"""
+SELECT site, report_date, count(DISTINCT url) AS fetch_rows
+FROM page_fetches WHERE lower(site) NOT IN (SELECT lower(domain) FROM site_registry WHERE domain IS NOT NULL)
+GROUP BY ALL
+"""

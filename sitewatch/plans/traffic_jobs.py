@@ -97,3 +97,104 @@ def page_traffic_with_issues(spark: SparkSession, data_dir: str, preset="last_28
     return (top.join(newest, "site", "left")
             .join(audited, ["site", "audit_url"], "left")
             .select("site", "rank", "Path", "Pageviews", "audit_date", "audit_url", "status", "issues"))
+
+
+# Reference SQL (DuckDB) for the traffic queries.  The default range is the
+# last 28 UTC days ending on the newest event's date.
+
+_SESSIONIZED_SQL = r"""
+ev AS (SELECT DISTINCT ON (event_id) * FROM traffic_events ORDER BY event_id),
+sz AS (
+  SELECT *, CAST(sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY site, user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS INTEGER) AS session_no,
+         row_number() OVER (PARTITION BY site, user_id ORDER BY ts, event_id) = 1 AS is_user_first
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY site, user_id ORDER BY ts, event_id) AS prev FROM ev)),
+span AS (SELECT CAST(max(ts) AS DATE) AS as_of FROM ev),
+rng AS (SELECT * FROM sz WHERE CAST(ts AS DATE) BETWEEN (SELECT as_of FROM span) - INTERVAL 27 DAY AND (SELECT as_of FROM span))
+"""
+
+SESSIONIZE_EVENTS_SQL = f"""
+WITH {_SESSIONIZED_SQL}
+SELECT event_id, site, user_id, ts, session_no, is_user_first FROM sz
+"""
+
+FILTER_DATE_RANGE_SQL = f"""
+WITH {_SESSIONIZED_SQL}
+SELECT event_id, site, ts, user_id, event_type, page_path FROM rng
+"""
+
+DAILY_TRAFFIC_SQL = f"""
+WITH {_SESSIONIZED_SQL}
+SELECT site, CAST(ts AS DATE) AS date,
+       count(DISTINCT (user_id, session_no)) AS sessions, count(DISTINCT user_id) AS totalUsers,
+       count(*) FILTER (WHERE event_type = 'view') AS screenPageViews,
+       count(DISTINCT user_id) FILTER (WHERE is_user_first) AS newUsers
+FROM rng GROUP BY ALL
+"""
+
+TRAFFIC_REPORT_SQL = f"""
+WITH {_SESSIONIZED_SQL}
+SELECT site, CAST(ts AS DATE) AS date, page_path AS pagePath,
+       count(DISTINCT (user_id, session_no)) AS sessions, count(DISTINCT user_id) AS totalUsers,
+       count(*) FILTER (WHERE event_type = 'view') AS screenPageViews,
+       count(DISTINCT user_id) FILTER (WHERE is_user_first) AS newUsers
+FROM rng GROUP BY ALL
+"""
+
+_TOTALS_BODY = """
+  SELECT site, count(DISTINCT (user_id, session_no)) AS sessions, count(DISTINCT user_id) AS totalUsers,
+         count(*) FILTER (WHERE event_type = 'view') AS screenPageViews,
+         count(DISTINCT user_id) FILTER (WHERE is_user_first) AS newUsers
+"""
+
+TRAFFIC_TOTALS_SQL = f"""
+WITH {_SESSIONIZED_SQL},
+t AS ({_TOTALS_BODY} FROM rng GROUP BY site),
+s AS (SELECT DISTINCT lower(domain) AS site FROM site_registry)
+SELECT s.site, coalesce(sessions, 0) AS sessions, coalesce(totalUsers, 0) AS totalUsers,
+       coalesce(screenPageViews, 0) AS screenPageViews, coalesce(newUsers, 0) AS newUsers
+FROM s LEFT JOIN t USING (site)
+"""
+
+TOP_PAGES_SQL = f"""
+WITH {_SESSIONIZED_SQL},
+p AS (SELECT site, page_path, count(DISTINCT (user_id, session_no)) AS sessions,
+             count(DISTINCT user_id) AS users, count(*) FILTER (WHERE event_type = 'view') AS views
+      FROM rng GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY site ORDER BY views DESC, page_path ASC NULLS LAST) AS INTEGER) AS rank FROM p)
+SELECT site, rank, page_path AS Path, views AS Pageviews, sessions AS Sessions, users AS Users
+FROM r WHERE rank <= 25
+"""
+
+COMPARE_PERIODS_SQL = f"""
+WITH {_SESSIONIZED_SQL},
+prevr AS (SELECT * FROM sz WHERE CAST(ts AS DATE) BETWEEN (SELECT as_of FROM span) - INTERVAL 55 DAY AND (SELECT as_of FROM span) - INTERVAL 28 DAY),
+s AS (SELECT DISTINCT lower(domain) AS site FROM site_registry),
+c AS ({_TOTALS_BODY} FROM rng GROUP BY site),
+p AS ({_TOTALS_BODY} FROM prevr GROUP BY site),
+cl AS (UNPIVOT (SELECT s.site, coalesce(sessions, 0) AS sessions, coalesce(totalUsers, 0) AS totalUsers,
+                       coalesce(screenPageViews, 0) AS screenPageViews, coalesce(newUsers, 0) AS newUsers
+                FROM s LEFT JOIN c USING (site))
+       ON sessions, totalUsers, screenPageViews, newUsers INTO NAME metric VALUE current),
+pl AS (UNPIVOT (SELECT s.site, coalesce(sessions, 0) AS sessions, coalesce(totalUsers, 0) AS totalUsers,
+                       coalesce(screenPageViews, 0) AS screenPageViews, coalesce(newUsers, 0) AS newUsers
+                FROM s LEFT JOIN p USING (site))
+       ON sessions, totalUsers, screenPageViews, newUsers INTO NAME metric VALUE previous)
+SELECT site, metric, current, previous, CASE WHEN previous <> 0 THEN current - previous END AS delta
+FROM cl JOIN pl USING (site, metric)
+"""
+
+UNPIVOT_METRICS_SQL = f"""
+UNPIVOT ({DAILY_TRAFFIC_SQL}) ON sessions, totalUsers, screenPageViews INTO NAME metric VALUE value
+"""
+
+READ_TRAFFIC_EXPORT_SQL = r"""
+SELECT site, date AS raw_date,
+       CASE WHEN regexp_full_match(date, '\d{8}') THEN CAST(try_strptime(date, '%Y%m%d') AS DATE) END AS date,
+       page_path,
+       CAST(trunc(try_cast(trim(sessions) AS DECIMAL(38,10))) AS BIGINT) AS sessions,
+       CAST(trunc(try_cast(trim(totalUsers) AS DECIMAL(38,10))) AS BIGINT) AS totalUsers,
+       CAST(trunc(try_cast(trim(screenPageViews) AS DECIMAL(38,10))) AS BIGINT) AS screenPageViews,
+       CAST(trunc(try_cast(trim(newUsers) AS DECIMAL(38,10))) AS BIGINT) AS newUsers
+FROM analytics_export
+"""
