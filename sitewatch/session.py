@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Listing a few hundred partition folders is faster on the driver than
+    # as a distributed job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 OUTPUT_DIR_CONF = "spark.sitewatch.outputDir"

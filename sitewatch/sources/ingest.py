@@ -17,8 +17,14 @@ from sitewatch.sources.tables import check_schema
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    """Replace the partitions of ``df`` at ``path`` (others are kept)."""
-    (df.write.mode("overwrite")
+    """Replace the partitions of ``df`` at ``path`` (others are kept).
+
+    The rows are rebalanced on the partition columns first, so each output
+    partition is written by few tasks into few files; adaptive execution
+    splits a partition that is too large (a hot site) across several tasks
+    and packs small ones together.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols)
      .parquet(path))
@@ -57,5 +63,8 @@ def traffic_event_ingest(events: DataFrame, out_path: str) -> DataFrame:
     distinct = (events.select(*columns).dropDuplicates(["event_id"])
                 .withColumn("event_date", utc_date(F.col("ts"))))
     write_partitions(distinct, out_path, ["site", "event_date"])
+    # Only the partitions this run wrote: others under the same path may
+    # come from earlier runs over other input.
+    touched = distinct.select("site", "event_date").distinct()
     back = events.sparkSession.read.parquet(out_path)
-    return back.join(distinct.select("event_id"), "event_id", "left_semi").select(*columns, "event_date")
+    return back.join(touched, ["site", "event_date"], "left_semi").select(*columns, "event_date")
