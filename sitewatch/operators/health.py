@@ -35,12 +35,15 @@ def snapshots(audit: DataFrame) -> DataFrame:
     """
     broken = (F.col("status").startswith("4") | F.col("status").startswith("5")
               | F.col("status").startswith("E"))
-    load = F.when(~F.isnan("load_time_s"), F.col("load_time_s")).cast("decimal(20,2)")
+    # NaN compares greater than any number in Spark; a NaN time counts as
+    # missing, never as slow.
+    seconds = F.when(~F.isnan("load_time_s"), F.col("load_time_s"))
+    load = seconds.cast("decimal(20,2)")
     agg = (audit.groupBy(*CRAWL_KEY)
            .agg(F.count(F.lit(1)).alias("total_pages"),
                 F.count_if(has_issues()).alias("pages_with_issues"),
                 F.count_if(F.coalesce(broken, F.lit(False))).alias("broken_pages"),
-                F.count_if(F.coalesce(F.col("load_time_s") > SLOW_SECONDS, F.lit(False))).alias("slow_pages"),
+                F.count_if(F.coalesce(seconds > SLOW_SECONDS, F.lit(False))).alias("slow_pages"),
                 F.sum(load).alias("load_sum"),
                 F.count(load).alias("load_n")))
     clean = F.col("total_pages") - F.col("pages_with_issues")
