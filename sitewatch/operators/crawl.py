@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,10 @@ from sitewatch.session import checkpoint_dir
 from sitewatch.sources.schemas import AUDIT_COLUMNS
 
 DEFAULT_MAX_PAGES = 80
+# Largest number of rows one task may number with a per-crawl window.
+WINDOW_ROWS_LIMIT = 2_000_000
+# Consecutive parent pages whose counts are summed together.
+PARENT_BUCKET = 4096
 AUDIT_REPORT_COLUMNS = ["site", "report_date", "crawl_order", *AUDIT_COLUMNS]
 VISIT_COLUMNS = ["site", "report_date", "crawl_order", "url", "depth", "parent_url", "status"]
 
@@ -45,14 +49,57 @@ def _materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
+def _number_in_crawl(first: DataFrame) -> DataFrame:
+    """Number a level's new URLs with one window per crawl (bounded crawls)."""
+    by_crawl = Window.partitionBy(*CRAWL_KEY)
+    ordered = by_crawl.orderBy("parent_order", "link_pos")
+    return first.select(
+        "*",
+        (F.col("visited") + F.row_number().over(ordered)).alias("crawl_order"),
+        (F.col("visited") + F.count(F.lit(1)).over(by_crawl)).alias("next_visited"))
+
+
+def _number_by_parent(first: DataFrame, bucket: int = PARENT_BUCKET) -> DataFrame:
+    """Number a level's new URLs without gathering a crawl into one task.
+
+    A URL's number is the count of new URLs found by earlier parents plus its
+    rank among its parent's links.  The counts per parent are summed in
+    buckets of ``bucket`` consecutive parent orders: a window over each crawl
+    sees one row per bucket, a window over each bucket at most ``bucket``
+    parents, and a window over each parent only that page's links.
+    """
+    per_parent = (first.groupBy(*CRAWL_KEY, "parent_order")
+                  .agg(F.count(F.lit(1)).alias("n"))
+                  .withColumn("b", F.floor(F.col("parent_order") / bucket)))
+    before = Window.unboundedPreceding
+    buckets = (per_parent.groupBy(*CRAWL_KEY, "b").agg(F.sum("n").alias("bn"))
+               .select(*CRAWL_KEY, "b",
+                       F.coalesce(F.sum("bn").over(Window.partitionBy(*CRAWL_KEY).orderBy("b")
+                                                   .rowsBetween(before, -1)), F.lit(0)).alias("b_off"),
+                       F.sum("bn").over(Window.partitionBy(*CRAWL_KEY)).alias("crawl_new")))
+    in_bucket = Window.partitionBy(*CRAWL_KEY, "b").orderBy("parent_order").rowsBetween(before, -1)
+    parents = (per_parent.join(buckets, CRAWL_KEY + ["b"], "inner")
+               .select(*CRAWL_KEY, "parent_order", "crawl_new",
+                       (F.col("b_off") + F.coalesce(F.sum("n").over(in_bucket), F.lit(0))).alias("p_off")))
+    in_parent = Window.partitionBy(*CRAWL_KEY, "parent_order").orderBy("link_pos")
+    return (first.join(parents, CRAWL_KEY + ["parent_order"], "inner")
+            .select(*first.columns,
+                    (F.col("visited") + F.col("p_off") + F.row_number().over(in_parent)).alias("crawl_order"),
+                    (F.col("visited") + F.col("crawl_new")).alias("next_visited")))
+
+
 def reachable_pages(fetches: DataFrame, crawl_seeds: DataFrame,
                     max_pages: int | None = DEFAULT_MAX_PAGES,
-                    links: DataFrame | None = None) -> DataFrame:
+                    links: DataFrame | None = None,
+                    window_rows_limit: int = WINDOW_ROWS_LIMIT,
+                    parent_bucket: int = PARENT_BUCKET) -> DataFrame:
     """Visit order, depth and parent of every URL a crawl reaches.
 
     ``crawl_seeds`` holds (site, report_date, site_url).  ``max_pages=None``
     lifts the page budget.  URLs without a stored response are visited with
-    status ``not fetched`` and use budget like any other.
+    status ``not fetched`` and use budget like any other.  Crawls with more
+    than ``window_rows_limit`` edges are numbered per parent (see
+    ``_number_by_parent``).
     """
     spark = fetches.sparkSession
     scratch = os.path.join(checkpoint_dir(spark), f"reach-{uuid.uuid4().hex}")
@@ -80,8 +127,14 @@ def reachable_pages(fetches: DataFrame, crawl_seeds: DataFrame,
         F.lit(1).alias("visited"),
     ), os.path.join(scratch, "level-0"))
     levels = [level]
-    by_crawl = Window.partitionBy(*CRAWL_KEY)
-    order_in_crawl = by_crawl.orderBy("first.parent_order", "first.link_pos")
+    # A level of a crawl never has more new URLs than the crawl has edges.
+    # When that is bounded, one window per crawl numbers a level; otherwise
+    # the numbering is split into bounded groups.
+    largest = edges.groupBy(*CRAWL_KEY).count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_rows_limit:
+        number = _number_in_crawl
+    else:
+        number = partial(_number_by_parent, bucket=parent_bucket)
 
     depth = 0
     while True:
@@ -98,16 +151,18 @@ def reachable_pages(fetches: DataFrame, crawl_seeds: DataFrame,
                       .join(seen, CRAWL_KEY + ["target"], "left_anti"))
         first = (candidates.groupBy(*CRAWL_KEY, "target")
                  .agg(F.min(F.struct("parent_order", "link_pos", "parent_url", "visited",
-                                     "t_status", "t_code")).alias("first")))
-        new_level = first.select(
+                                     "t_status", "t_code")).alias("first"))
+                 .select(*CRAWL_KEY, "target", "first.*"))
+        numbered = number(first)
+        new_level = numbered.select(
             *CRAWL_KEY,
-            (F.col("first.visited") + F.row_number().over(order_in_crawl)).cast("int").alias("crawl_order"),
+            F.col("crawl_order").cast("int").alias("crawl_order"),
             F.col("target").alias("url"),
             F.lit(depth).alias("depth"),
-            F.col("first.parent_url").alias("parent_url"),
-            F.coalesce("first.t_status", F.lit("not fetched")).alias("status"),
-            F.col("first.t_code").alias("status_code"),
-            (F.col("first.visited") + F.count(F.lit(1)).over(by_crawl)).cast("int").alias("visited"),
+            "parent_url",
+            F.coalesce("t_status", F.lit("not fetched")).alias("status"),
+            F.col("t_code").alias("status_code"),
+            F.col("next_visited").cast("int").alias("visited"),
         )
         if max_pages is not None:
             new_level = new_level.where(F.col("crawl_order") <= max_pages).withColumn(

@@ -200,12 +200,12 @@ def audit_view(audit: DataFrame, issue_state: str = "all", statuses=(),
         matched = matched & F.col("status").isin(list(statuses))
     if url_pattern is not None:
         matched = matched & F.coalesce(F.col("url").rlike("(?iu)" + url_pattern), F.lit(False))
-    w = Window.partitionBy(*CRAWL_KEY)
     flagged = audit.withColumn("matched", F.coalesce(matched, F.lit(False)))
-    return (flagged
-            .withColumn("matched_pages", F.count_if("matched").over(w))
-            .withColumn("total_pages", F.count(F.lit(1)).over(w))
-            .where("matched")
+    # Per-crawl counts are an aggregate joined back (one row per crawl), so
+    # a large crawl is counted with partial aggregation, not in one task.
+    counts = (flagged.groupBy(*CRAWL_KEY)
+              .agg(F.count_if("matched").alias("matched_pages"), F.count(F.lit(1)).alias("total_pages")))
+    return (flagged.where("matched").join(counts, CRAWL_KEY, "inner")
             .select(*CRAWL_KEY, "crawl_order", *AUDIT_DISPLAY_COLUMNS, "matched_pages", "total_pages"))
 
 

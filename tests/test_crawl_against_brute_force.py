@@ -77,3 +77,15 @@ def test_page_tokens(spark, data):
 
 def test_cluster_report(spark, data):
     assert rows_of(J.cluster_report(spark, data)) == _norm(brute.clusters(data))
+
+
+def test_reach_numbered_per_parent(spark, data):
+    """The split numbering used for crawls too large for one window."""
+    from sitewatch.operators import crawl as R
+    from sitewatch.operators import sites as S
+    from sitewatch.sources import tables
+    fetches = tables.page_fetches(spark, data)
+    seeds = S.attach_site(fetches, tables.site_registry(spark, data))
+    for budget in (None, 80):
+        got = R.reachable_pages(fetches, seeds, budget, window_rows_limit=0, parent_bucket=3)
+        assert rows_of(got) == _norm(brute.reach(data, budget))
