@@ -5,9 +5,9 @@ body).  Counting explodes tokens into (page, term, position) rows that are
 aggregated with map-side partial aggregation; no per-page list is ever
 gathered into one task beyond the top 20 terms and 15 bigrams.
 
-Repeated deliveries of a page share every position, so counts use the
-number of distinct positions, which makes them exact without first
-shuffling whole page texts to remove copies.
+Repeated deliveries of a page add the same positions, so counts are
+divided by the page's number of copies, which keeps them exact without
+shuffling whole page texts to remove copies first.
 """
 
 from __future__ import annotations
@@ -80,22 +80,37 @@ def _token_rows(pages: DataFrame) -> DataFrame:
     )
 
 
+def _copies(pages: DataFrame) -> DataFrame:
+    """How many identical deliveries each page has (keys only, no text)."""
+    return pages.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def _count(rows: DataFrame, pages: DataFrame, item) -> DataFrame:
+    """Occurrences and first position per (page, item).
+
+    Plain counts aggregate map-side; every copy of a page adds the same
+    positions, so dividing by the page's copies gives exact counts.
+    """
+    raw = (rows.groupBy(*PAGE_KEY, item)
+           .agg(F.count(F.lit(1)).alias("raw_n"), F.min("pos").cast("int").alias("first_pos")))
+    return (raw.join(_copies(pages), PAGE_KEY, "inner")
+            .select(*PAGE_KEY, item, (F.col("raw_n") / F.col("copies")).cast("int").alias("n"),
+                    "first_pos"))
+
+
 def term_counts(fetches: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per page and non-stop term: occurrences and first 0-based position."""
-    rows = _token_rows(pages if pages is not None else _ok_pages(fetches))
-    return (rows.where(~F.col("is_stop"))
-            .groupBy(*PAGE_KEY, F.col("token").alias("term"))
-            .agg(F.count_distinct("pos").cast("int").alias("n"),
-                 F.min("pos").cast("int").alias("first_pos")))
+    pages = pages if pages is not None else _ok_pages(fetches)
+    rows = _token_rows(pages).where(~F.col("is_stop")).withColumnRenamed("token", "term")
+    return _count(rows, pages, "term")
 
 
 def bigram_counts(fetches: DataFrame, pages: DataFrame | None = None) -> DataFrame:
     """Per page: adjacent token pairs where neither token is a stop word."""
-    rows = _token_rows(pages if pages is not None else _ok_pages(fetches))
-    return (rows.where(~F.col("is_stop") & ~F.col("next_is_stop"))
-            .groupBy(*PAGE_KEY, F.concat_ws(" ", "token", "next_token").alias("bigram"))
-            .agg(F.count_distinct("pos").cast("int").alias("n"),
-                 F.min("pos").cast("int").alias("first_pos")))
+    pages = pages if pages is not None else _ok_pages(fetches)
+    rows = (_token_rows(pages).where(~F.col("is_stop") & ~F.col("next_is_stop"))
+            .withColumn("bigram", F.concat_ws(" ", "token", "next_token")))
+    return _count(rows, pages, "bigram")
 
 
 def _top(counts: DataFrame, item: str, k: int) -> DataFrame:

@@ -160,7 +160,13 @@ def page_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_page_sample(spark: SparkSession, data_dir: str, max_pages: int = R.DEFAULT_MAX_PAGES,
                         max_keyword_pages: int = 30) -> DataFrame:
-    return K.keyword_page_sample(crawl_audit_rows(spark, data_dir, max_pages), max_keyword_pages)
+    """The first status-200 pages of each crawl in visit order.
+
+    Visits carry the same status as their audit rows ('200' only for a stored
+    status-200 response), so the sample needs no HTML audit.
+    """
+    visits = reachable_pages(spark, data_dir, max_pages)
+    return K.keyword_page_sample(visits, max_keyword_pages)
 
 
 def keyword_report_rows(spark: SparkSession, data_dir: str, max_pages: int = R.DEFAULT_MAX_PAGES,
