@@ -67,15 +67,24 @@ def page_tokens(fetches: DataFrame) -> DataFrame:
 
 
 def _token_rows(pages: DataFrame) -> DataFrame:
-    """(page, pos, token, next token) with stop flags; the token array is
-    dropped right after the explode, inside the same stage."""
-    exploded = _tokens(pages).select(
-        *PAGE_KEY, "tokens", F.posexplode("tokens").alias("pos", "token"))
+    """(page, pos, token, next token) with stop flags.
+
+    Tokens are paired with their successors before the explode, so no
+    exploded row refers to the page's whole token array; the outer explode
+    keeps Spark from inferring a filter that would tokenize twice.
+    """
+    tokens = F.col("tokens")
+    following = F.concat(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
+                         F.array(F.lit(None).cast("string")))
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
-    nxt = F.get(F.col("tokens"), F.col("pos") + 1)
-    return exploded.select(
-        *PAGE_KEY, "pos", "token", nxt.alias("next_token"),
-        F.array_contains(stop, F.col("token")).alias("is_stop"),
+    pairs = (_tokens(pages)
+             .select(*PAGE_KEY, F.arrays_zip(tokens.alias("token"), following.alias("next")).alias("pairs"))
+             .select(*PAGE_KEY, F.posexplode_outer("pairs").alias("pos", "pair"))
+             .where(F.col("pair.token").isNotNull()))
+    nxt = F.col("pair.next")
+    return pairs.select(
+        *PAGE_KEY, "pos", F.col("pair.token").alias("token"), nxt.alias("next_token"),
+        F.array_contains(stop, F.col("pair.token")).alias("is_stop"),
         F.coalesce(F.array_contains(stop, nxt), F.lit(True)).alias("next_is_stop"),
     )
 
@@ -130,33 +139,84 @@ def top_bigrams(counts: DataFrame, k: int = TOP_BIGRAMS) -> DataFrame:
     return _top(counts, "bigram", k)
 
 
-def _rendered(top: DataFrame, item: str, name: str) -> DataFrame:
-    """'term(n), term(n)' per page in rank order."""
-    listed = (top.groupBy(*PAGE_KEY)
-              .agg(F.sort_array(F.collect_list(F.struct("rank", item, "n"))).alias("items")))
-    return listed.select(
-        *PAGE_KEY,
-        F.array_join(F.transform("items", lambda x: F.concat(
-            x[item], F.lit("("), x["n"].cast("string"), F.lit(")"))), ", ").alias(name))
-
-
 def keyword_rows(pages: DataFrame) -> DataFrame:
-    """Seven-column keyword rows of the given status-200 pages (body kept)."""
+    """Seven-column keyword rows of the given status-200 pages.
+
+    Title and headings come from one narrow pass over each page.  The text
+    is tokenized once; every token position becomes up to three item rows:
+    a page row (position 0, with the word count), the term and the bigram
+    starting there.  One aggregation with numeric buffers (hash-based, with
+    map-side partial aggregation) counts all items; a window per page,
+    bounded by the page's distinct terms, ranks them, and the page row's
+    count divides out repeated deliveries.
+    """
     body = F.col("body")
-    base = pages.select(
+    headings = pages.select(
         *PAGE_KEY,
         H.title(body).alias("title"),
         F.array_join(H.headings(body, H.H1_BLOCK), SEP).alias("h1"),
         F.array_join(F.slice(H.headings(body, H.H2_BLOCK), 1, H2_LIMIT), SEP).alias("h2s"),
-        F.size(H.tokens(H.plain_text(body))).cast("int").alias("word_count"),
     ).dropDuplicates(PAGE_KEY)
-    words = _rendered(top_words(term_counts(None, pages)), "term", "top_words")
-    bigrams = _rendered(top_bigrams(bigram_counts(None, pages)), "bigram", "top_bigrams")
-    return (base.join(words, PAGE_KEY, "left").join(bigrams, PAGE_KEY, "left")
+    stop = F.array(*[F.lit(w) for w in STOP_WORDS])
+    toks = H.tokens(H.plain_text(body))
+    # Pair each token with the next one before exploding, so no exploded row
+    # refers to the page's whole token array.
+    tokens = F.col("tokens")
+    following = F.concat(F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))),
+                         F.array(F.lit(None).cast("string")))
+    exploded = (pages.select(*PAGE_KEY, toks.alias("tokens"))
+                .select(*PAGE_KEY, F.size("tokens").alias("n_tokens"),
+                        F.arrays_zip(F.col("tokens").alias("token"),
+                                     following.alias("next")).alias("pairs"))
+                # The outer form keeps Spark from inferring a non-empty filter
+                # that would tokenize each page a second time before the scan
+                # is spread.
+                .select(*PAGE_KEY, "n_tokens", F.posexplode_outer("pairs").alias("pos", "pair"))
+                .select(*PAGE_KEY, "n_tokens", "pos",
+                        F.col("pair.token").alias("token"), F.col("pair.next").alias("next")))
+    token_ok = F.col("token").isNotNull() & ~F.array_contains(stop, F.col("token"))
+    next_ok = F.col("next").isNotNull() & ~F.coalesce(F.array_contains(stop, F.col("next")), F.lit(True))
+
+    def item(kind, text, cond, words=None):
+        return F.when(cond, F.struct(F.lit(kind).alias("kind"), text.alias("item"), F.col("pos").alias("pos"),
+                                     (words if words is not None else F.lit(None).cast("int")).alias("words")))
+
+    items = exploded.select(*PAGE_KEY, F.explode(F.array_compact(F.array(
+        item("p", F.lit(""), F.col("pos") == 0, F.col("n_tokens")),
+        item("t", F.col("token"), token_ok),
+        item("b", F.concat_ws(" ", "token", "next"), token_ok & next_ok),
+    ))).alias("x")).select(*PAGE_KEY, "x.*")
+    counted = (items.groupBy(*PAGE_KEY, "kind", "item")
+               .agg(F.count(F.lit(1)).alias("cnt"), F.min("pos").alias("first_pos"),
+                    F.max("words").alias("words")))
+    # A page's copies multiply every count alike, so ranking by the raw count
+    # is ranking by the true count.  A plain rank limit lets Spark keep only
+    # the top rows of each page before the shuffle (partial top-k); the page
+    # row is alone in its kind and always ranks first.
+    by_kind = Window.partitionBy(*PAGE_KEY, "kind").orderBy(F.desc("cnt"), F.asc("first_pos"))
+    ranked = (counted.withColumn("rank", F.row_number().over(by_kind))
+              .where(F.col("rank") <= TOP_WORDS)
+              .where((F.col("kind") != "b") | (F.col("rank") <= TOP_BIGRAMS)))
+
+    def collected(kind):
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct("rank", "item", "cnt"))))
+
+    lists = (ranked.groupBy(*PAGE_KEY)
+             .agg(collected("t").alias("t"), collected("b").alias("b"),
+                  F.max(F.when(F.col("kind") == "p", F.col("cnt"))).alias("copies"),
+                  F.max("words").cast("int").alias("word_count")))
+
+    def rendered(col):
+        return F.array_join(F.transform(col, lambda e: F.concat(
+            e["item"], F.lit("("), (e["cnt"] / F.col("copies")).cast("int").cast("string"), F.lit(")"))), ", ")
+
+    lists = lists.select(*PAGE_KEY, rendered(F.col("t")).alias("top_words"),
+                         rendered(F.col("b")).alias("top_bigrams"), "word_count")
+    return (headings.join(lists, PAGE_KEY, "left")
             .select(*PAGE_KEY, "title", "h1", "h2s",
                     F.coalesce("top_words", F.lit("")).alias("top_words"),
                     F.coalesce("top_bigrams", F.lit("")).alias("top_bigrams"),
-                    "word_count"))
+                    F.coalesce("word_count", F.lit(0)).alias("word_count")))
 
 
 def page_keywords(fetches: DataFrame) -> DataFrame:

@@ -21,11 +21,13 @@ def page_links(fetches: DataFrame) -> DataFrame:
     """Every href of each status-200 page in document order, resolved
     against ``https://`` + site."""
     pages = typed_fetches(fetches).where(F.col("status_code") == 200)
+    # The outer explode keeps Spark from inferring a non-empty filter that
+    # would run the href pattern twice; pages without links give a null row.
     exploded = pages.select(
         *PAGE_KEY,
         F.concat(F.lit("https://"), F.col("site")).alias("origin"),
-        F.posexplode(H.hrefs(F.col("body"))).alias("pos", "href"),
-    )
+        F.posexplode_outer(H.hrefs(F.col("body"))).alias("pos", "href"),
+    ).where(F.col("href").isNotNull())
     return (exploded.select(
         *PAGE_KEY,
         (F.col("pos") + 1).cast("int").alias("link_pos"),

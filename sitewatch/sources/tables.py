@@ -66,8 +66,24 @@ def site_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "site_registry")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than the cluster has cores.
+
+    Parsing HTML is CPU-bound; a table stored as one small row group would
+    otherwise be parsed by one task.  A scan with at least as many splits as
+    cores, which is every scan of a large table, is left as it is, so the
+    round-robin shuffle only ever moves small inputs.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        # Hash on the page key: copies of a response land together, so a
+        # later de-duplication by key needs no further shuffle.
+        return df.repartition(cores, "site", "report_date", "url")
+    return df
+
+
 def page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_fetches")
+    return spread(read_table(spark, data_dir, "page_fetches"))
 
 
 def traffic_events(spark: SparkSession, data_dir: str) -> DataFrame:
