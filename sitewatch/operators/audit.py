@@ -3,7 +3,9 @@
 ``typed_fetches`` is a narrow projection of ``page_fetches`` and needs no
 shuffle.  The HTML body is reduced to a handful of signal columns in the same
 stage, and repeated deliveries are removed only afterwards, on the narrow
-rows, so the large ``html`` column never crosses the network.
+rows, so the large ``html`` column never crosses the network.  Repeated
+deliveries are identical rows, so ``distinct()`` removes them with hash
+aggregation (no sort).
 """
 
 from __future__ import annotations
@@ -51,14 +53,14 @@ def typed_fetches(fetches: DataFrame) -> DataFrame:
 
 def scan_fetches(fetches: DataFrame) -> DataFrame:
     """One typed row per (site, report_date, url); copies count once."""
-    return typed_fetches(fetches).dropDuplicates(PAGE_KEY)
+    return typed_fetches(fetches).distinct()
 
 
 def fetch_status(fetches: DataFrame) -> DataFrame:
     """Narrow (site, report_date, url, status, status_code) per stored response."""
     return (typed_fetches(fetches)
             .select(*PAGE_KEY, "status", "status_code")
-            .dropDuplicates(PAGE_KEY))
+            .distinct())
 
 
 def _signals(body):
@@ -93,7 +95,7 @@ def page_signals(fetches: DataFrame) -> DataFrame:
     """
     return (_with_signals(typed_fetches(fetches))
             .select(*PAGE_KEY, *SIGNAL_COLUMNS)
-            .dropDuplicates(PAGE_KEY))
+            .distinct())
 
 
 def _issues_array(df: DataFrame):
@@ -108,7 +110,7 @@ def audit_issues(fetches: DataFrame) -> DataFrame:
     """Issue labels of every stored response, in rule-slot order."""
     sig = _with_signals(typed_fetches(fetches))
     return (sig.select(*PAGE_KEY, _issues_array(sig).alias("issues"))
-            .dropDuplicates(PAGE_KEY))
+            .distinct())
 
 
 def audit_rows(typed: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def audit_rows(typed: DataFrame) -> DataFrame:
 
 def technical_audit(fetches: DataFrame) -> DataFrame:
     """The 14-column technical audit of every stored response."""
-    return audit_rows(typed_fetches(fetches)).dropDuplicates(PAGE_KEY)
+    return audit_rows(typed_fetches(fetches)).distinct()
 
 
 def not_fetched_audit(visits: DataFrame) -> DataFrame:

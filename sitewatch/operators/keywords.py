@@ -41,7 +41,7 @@ def page_text(fetches: DataFrame) -> DataFrame:
     """Plain lower-case text of every status-200 page."""
     return (_ok_pages(fetches)
             .select(*PAGE_KEY, H.plain_text(F.col("body")).alias("text"))
-            .dropDuplicates(PAGE_KEY))
+            .distinct())
 
 
 def page_headings(fetches: DataFrame) -> DataFrame:
@@ -52,7 +52,7 @@ def page_headings(fetches: DataFrame) -> DataFrame:
                     H.title(body).alias("title"),
                     H.headings(body, H.H1_BLOCK).alias("h1s"),
                     F.slice(H.headings(body, H.H2_BLOCK), 1, H2_LIMIT).alias("h2s"))
-            .dropDuplicates(PAGE_KEY))
+            .distinct())
 
 
 def _tokens(pages: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def page_tokens(fetches: DataFrame) -> DataFrame:
     """Ordered tokens and word count (stop words included) per page."""
     return (_tokens(_ok_pages(fetches))
             .select(*PAGE_KEY, "tokens", F.size("tokens").cast("int").alias("word_count"))
-            .dropDuplicates(PAGE_KEY))
+            .distinct())
 
 
 def _token_rows(pages: DataFrame) -> DataFrame:
@@ -156,7 +156,7 @@ def keyword_rows(pages: DataFrame) -> DataFrame:
         H.title(body).alias("title"),
         F.array_join(H.headings(body, H.H1_BLOCK), SEP).alias("h1"),
         F.array_join(F.slice(H.headings(body, H.H2_BLOCK), 1, H2_LIMIT), SEP).alias("h2s"),
-    ).dropDuplicates(PAGE_KEY)
+    ).distinct()
     stop = F.array(*[F.lit(w) for w in STOP_WORDS])
     toks = H.tokens(H.plain_text(body))
     # Pair each token with the next one before exploding, so no exploded row

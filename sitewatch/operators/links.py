@@ -33,7 +33,7 @@ def page_links(fetches: DataFrame) -> DataFrame:
         (F.col("pos") + 1).cast("int").alias("link_pos"),
         "href", "origin",
         resolve(F.col("href"), F.col("origin")).alias("target"),
-    ).dropDuplicates(LINK_KEY))
+    ).distinct())
 
 
 def crawlable_links(links: DataFrame) -> DataFrame:

@@ -32,8 +32,9 @@ EVENT_COLUMNS = ["event_id", "site", "ts", "user_id", "event_type", "page_path"]
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event_id (repeated deliveries are identical rows)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id: repeated deliveries are identical rows, so a
+    hash-based ``distinct()`` removes them."""
+    return events.distinct()
 
 
 def sessionize(events: DataFrame) -> DataFrame:

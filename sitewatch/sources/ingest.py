@@ -39,7 +39,7 @@ def fetch_ingest(fetches: DataFrame, out_path: str) -> DataFrame:
     """
     check_schema(fetches, schemas.PAGE_FETCHES, "page_fetches")
     declared = fetches.select(*[f.name for f in schemas.PAGE_FETCHES.fields])
-    distinct = declared.dropDuplicates(["site", "report_date", "url"])
+    distinct = declared.distinct()
     write_partitions(distinct, out_path, ["site", "report_date"])
     written = (fetches.sparkSession.read.parquet(out_path)
                .join(declared.select("site", "report_date").distinct(), ["site", "report_date"], "left_semi")
@@ -60,7 +60,7 @@ def traffic_event_ingest(events: DataFrame, out_path: str) -> DataFrame:
     """
     check_schema(events, schemas.TRAFFIC_EVENTS, "traffic_events")
     columns = [f.name for f in schemas.TRAFFIC_EVENTS.fields]
-    distinct = (events.select(*columns).dropDuplicates(["event_id"])
+    distinct = (events.select(*columns).distinct()
                 .withColumn("event_date", utc_date(F.col("ts"))))
     write_partitions(distinct, out_path, ["site", "event_date"])
     # Only the partitions this run wrote: others under the same path may
