@@ -49,8 +49,11 @@ def _materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _number_in_crawl(first: DataFrame) -> DataFrame:
-    """Number a level's new URLs with one window per crawl (bounded crawls)."""
+def _number_in_crawl(candidates: DataFrame) -> DataFrame:
+    """First discovery and numbering of a level's URLs for bounded crawls:
+    one window per crawl numbers the targets.  Used only when every crawl's
+    edge count is under the limit."""
+    first = _first_discovery(candidates)
     by_crawl = Window.partitionBy(*CRAWL_KEY)
     ordered = by_crawl.orderBy("parent_order", "link_pos")
     return first.select(
@@ -59,7 +62,15 @@ def _number_in_crawl(first: DataFrame) -> DataFrame:
         (F.col("visited") + F.count(F.lit(1)).over(by_crawl)).alias("next_visited"))
 
 
-def _number_by_parent(first: DataFrame, bucket: int = PARENT_BUCKET) -> DataFrame:
+def _first_discovery(candidates: DataFrame) -> DataFrame:
+    """Each target's least (parent order, link_pos), aggregated map-side."""
+    return (candidates.groupBy(*CRAWL_KEY, "target")
+            .agg(F.min(F.struct("parent_order", "link_pos", "parent_url", "visited",
+                                "t_status", "t_code")).alias("first"))
+            .select(*CRAWL_KEY, "target", "first.*"))
+
+
+def _number_by_parent(candidates: DataFrame, bucket: int = PARENT_BUCKET) -> DataFrame:
     """Number a level's new URLs without gathering a crawl into one task.
 
     A URL's number is the count of new URLs found by earlier parents plus its
@@ -68,6 +79,7 @@ def _number_by_parent(first: DataFrame, bucket: int = PARENT_BUCKET) -> DataFram
     sees one row per bucket, a window over each bucket at most ``bucket``
     parents, and a window over each parent only that page's links.
     """
+    first = _first_discovery(candidates)
     per_parent = (first.groupBy(*CRAWL_KEY, "parent_order")
                   .agg(F.count(F.lit(1)).alias("n"))
                   .withColumn("b", F.floor(F.col("parent_order") / bucket)))
@@ -149,11 +161,7 @@ def reachable_pages(fetches: DataFrame, crawl_seeds: DataFrame,
                               F.col("crawl_order").alias("parent_order"), "visited")
                       .join(edges, CRAWL_KEY + ["parent_url"], "inner")
                       .join(seen, CRAWL_KEY + ["target"], "left_anti"))
-        first = (candidates.groupBy(*CRAWL_KEY, "target")
-                 .agg(F.min(F.struct("parent_order", "link_pos", "parent_url", "visited",
-                                     "t_status", "t_code")).alias("first"))
-                 .select(*CRAWL_KEY, "target", "first.*"))
-        numbered = number(first)
+        numbered = number(candidates)
         new_level = numbered.select(
             *CRAWL_KEY,
             F.col("crawl_order").cast("int").alias("crawl_order"),
