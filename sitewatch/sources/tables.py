@@ -74,8 +74,13 @@ def spread(df: DataFrame) -> DataFrame:
     cores, which is every scan of a large table, is left as it is, so the
     round-robin shuffle only ever moves small inputs.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the scan's splits read as is.
+        return df
+    if splits < cores:
         # Hash on the page key: copies of a response land together, so a
         # later de-duplication by key needs no further shuffle.
         return df.repartition(cores, "site", "report_date", "url")

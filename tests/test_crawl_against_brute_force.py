@@ -89,3 +89,65 @@ def test_reach_numbered_per_parent(spark, data):
     for budget in (None, 80):
         got = R.reachable_pages(fetches, seeds, budget, window_rows_limit=0, parent_bucket=3)
         assert rows_of(got) == _norm(brute.reach(data, budget))
+
+
+def _term_rows(data, bigrams=False):
+    out = []
+    for (site, day, url), row in brute.fetch_rows(data).items():
+        if row["status_code"] != 200:
+            continue
+        words = brute.tokens(brute.plain_text(row["body"]))
+        counts, first = {}, {}
+        for i, w in enumerate(words):
+            if bigrams:
+                if i + 1 >= len(words) or w in brute.STOP or words[i + 1] in brute.STOP:
+                    continue
+                w = f"{w} {words[i + 1]}"
+            elif w in brute.STOP:
+                continue
+            counts[w] = counts.get(w, 0) + 1
+            first.setdefault(w, i)
+        out.extend((site, day, url, w, counts[w], first[w]) for w in counts)
+    return out
+
+
+def test_term_counts(spark, data):
+    assert rows_of(J.term_counts(spark, data)) == _norm(_term_rows(data))
+
+
+def test_bigram_counts(spark, data):
+    assert rows_of(J.bigram_counts(spark, data)) == _norm(_term_rows(data, bigrams=True))
+
+
+def test_page_traffic_with_issues(spark, data):
+    from sitewatch.plans import traffic_jobs
+    audit = brute.audit(data)
+    newest = {}
+    for site, day, _url in audit:
+        newest[site] = max(newest.get(site, day), day)
+    expected = []
+    for r in traffic_jobs.top_pages(spark, data).collect():
+        day = newest.get(r.site)
+        url = f"https://{r.site}{r.Path}" if r.Path is not None else None
+        hit = audit.get((r.site, day, url)) if url is not None else None
+        expected.append((r.site, r.rank, r.Path, r.Pageviews, day, url,
+                         hit["status"] if hit else None, hit["issues"] if hit else None))
+    assert rows_of(traffic_jobs.page_traffic_with_issues(spark, data)) == _norm(expected)
+
+
+def test_load_time_quantiles_within_one_percent(spark, data):
+    import math
+    from sitewatch.plans import health_jobs
+    rows = health_jobs.read_stored_audits(spark, data).where("load_time_s IS NOT NULL").collect()
+    values = {}
+    for r in rows:
+        values.setdefault((r.site, r.report_date), []).append(r.load_time_s)
+    for r in health_jobs.load_time_quantiles_approx(spark, data).collect():
+        vals = sorted(values[(r.site, r.report_date)])
+        n = len(vals)
+        assert r.n == n
+        slack = max(1, math.floor(0.01 * n))
+        for q, got in ((0.5, r.p50), (0.9, r.p90)):
+            exact = math.ceil(q * n)
+            allowed = {vals[i - 1] for i in range(max(1, exact - slack), min(n, exact + slack) + 1)}
+            assert got in allowed
