@@ -37,20 +37,73 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-def sessionize(events: DataFrame) -> DataFrame:
+# Largest number of one visitor's events a single window task may order.
+WINDOW_ROWS_LIMIT = 2_000_000
+# Width of the time buckets a heavier visitor's events are split into.
+SESSION_BUCKET_SECONDS = 3600
+
+
+def sessionize(events: DataFrame, window_rows_limit: int = WINDOW_ROWS_LIMIT,
+               bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Add session_no and is_user_first per (site, user_id), ordered by
-    (ts, event_id), over all the events given."""
+    (ts, event_id), over all the events given.
+
+    The busiest visitor's event count is checked first: under the limit one
+    window per visitor orders the events; above it the events are split into
+    time buckets (see ``_sessionize_in_buckets``).
+    """
+    largest = (events.groupBy("site", "user_id").count()
+               .agg(F.max("count")).first()[0] or 0)
+    if largest <= window_rows_limit:
+        return _sessionize_per_visitor(events)
+    return _sessionize_in_buckets(events, bucket_seconds)
+
+
+def _starts(ts, prev):
+    gap = F.unix_micros(ts) - F.unix_micros(prev)
+    return F.when(prev.isNull() | (gap > SESSION_GAP_SECONDS * 1_000_000), 1).otherwise(0)
+
+
+def _sessionize_per_visitor(events: DataFrame) -> DataFrame:
     w = Window.partitionBy("site", "user_id").orderBy("ts", "event_id")
-    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
-    starts = F.when(gap.isNull() | (gap > SESSION_GAP_SECONDS * 1_000_000), 1).otherwise(0)
-    running = Window.partitionBy("site", "user_id").orderBy("ts", "event_id").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    return (events.withColumn("new_session", starts)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (events.withColumn("new_session", _starts(F.col("ts"), F.lag("ts").over(w)))
             .withColumn("session_no", F.sum("new_session").over(running).cast("int"))
             .withColumn("is_user_first", F.row_number().over(w) == 1)
             .drop("new_session"))
 
 
+def _sessionize_in_buckets(events: DataFrame, bucket_seconds: int) -> DataFrame:
+    """Sessions of visitors too busy for one task.
+
+    Events are ordered within (site, user, time bucket).  The first event of
+    a bucket takes the last time of the visitor's previous bucket, and the
+    session number adds the starts of all earlier buckets.  The windows over
+    a visitor's buckets see one row per bucket; the others see one bucket.
+    """
+    bucket = F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000))
+    keyed = events.withColumn("_b", bucket)
+    in_bucket = Window.partitionBy("site", "user_id", "_b").orderBy("ts", "event_id")
+    per_user = Window.partitionBy("site", "user_id").orderBy("_b")
+    before = Window.unboundedPreceding
+    ends = (keyed.groupBy("site", "user_id", "_b").agg(F.max("ts").alias("_last"))
+            .select("site", "user_id", "_b",
+                    F.lag("_last").over(per_user).alias("_prev_last"),
+                    (F.row_number().over(per_user) == 1).alias("_first_bucket")))
+    marked = (keyed.withColumn("_prev_in", F.lag("ts").over(in_bucket))
+              .withColumn("_rn", F.row_number().over(in_bucket))
+              .join(ends, ["site", "user_id", "_b"], "inner")
+              .withColumn("new_session", _starts(F.col("ts"), F.coalesce("_prev_in", "_prev_last")))
+              .withColumn("_run", F.sum("new_session").over(in_bucket.rowsBetween(before, Window.currentRow))))
+    offsets = (marked.groupBy("site", "user_id", "_b").agg(F.sum("new_session").alias("_bs"))
+               .select("site", "user_id", "_b",
+                       F.coalesce(F.sum("_bs").over(per_user.rowsBetween(before, -1)), F.lit(0)).alias("_off")))
+    return (marked.join(offsets, ["site", "user_id", "_b"], "inner")
+            .select(*events.columns,
+                    (F.col("_off") + F.col("_run")).cast("int").alias("session_no"),
+                    (F.col("_first_bucket") & (F.col("_rn") == 1)).alias("is_user_first")))
+
+
 def sessionize_events(events: DataFrame) -> DataFrame:
     return (sessionize(distinct_events(events))
             .select("event_id", "site", "user_id", "ts", "session_no", "is_user_first"))

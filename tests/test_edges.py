@@ -303,3 +303,14 @@ def test_no_python_udf_in_batch_jobs(spark):
         text = plan._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
     assert F is not None
+
+
+def test_bucketed_sessions_equal_per_visitor_sessions(spark, sf001):
+    """The split used for visitors too busy for one task, with small buckets
+    so that sessions cross bucket edges."""
+    from sitewatch.sources import tables
+    events = TR.distinct_events(tables.traffic_events(spark, sf001))
+    cols = ["event_id", "session_no", "is_user_first"]
+    plain = TR.sessionize(events).select(*cols).collect()
+    split = TR.sessionize(events, window_rows_limit=0, bucket_seconds=600).select(*cols).collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, split))
