@@ -1,4 +1,4 @@
-"""Small hand-built inputs for unit tests."""
+"""Small hand-built inputs for unit tests; all pages and sites are made up."""
 
 import datetime as dt
 

@@ -213,6 +213,8 @@ def test_ninth_heading_is_ignored(spark):
     assert row.h2s.count(" | ") == 7 and "09" not in row.h2s
 
 
+# Click-bot log lines made up for the test: a header, legacy, empty-count,
+# fractional, extra-field and short lines.
 CLICK_LINES = [
     " Date ,run_timestamp,site,engine,clicks",
     "2024-01-30,2024-01-30T10:00:00Z,a.example,e1,5",
@@ -237,6 +239,7 @@ def test_click_log_ragged_lines(spark):
 
 
 def _events(spark, rows):
+    """Visitor events made up for the test (one site, chosen times)."""
     return spark.createDataFrame(
         [(i, "a.example", ts, ts, user, kind, "/p", None, None) for i, (ts, user, kind) in enumerate(rows)],
         schemas.TRAFFIC_EVENTS)
