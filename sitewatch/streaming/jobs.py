@@ -101,7 +101,8 @@ def click_trend_stream(spark: SparkSession, source: str, table: str, checkpoint:
 
     The horizon is the watermark on the row date: state of older days is
     dropped and rows older than the watermark may be ignored.  Updated
-    totals of each batch are merged into the table by key.
+    totals of each batch are merged into the table by key, as a new version
+    of the table per batch id (read it with ``sinks.read_versioned``).
     """
     lines = _file_stream(spark, source, schemas.CLICK_LOG_LINES, max_files_per_trigger)
     rows = (read_click_log(lines).where(F.col("date").isNotNull())
@@ -112,7 +113,10 @@ def click_trend_stream(spark: SparkSession, source: str, table: str, checkpoint:
               .select("site", F.to_date("day").alias("date"), "engine", "clicks"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sinks.upsert_batch(batch, table, ["site", "date", "engine"], ["site"])
+        # Daily totals per site and engine form a small table: each batch
+        # writes a whole new version of it, keyed by the batch id.
+        staging = os.path.join(checkpoint_dir(batch.sparkSession), f"click-trend-{uuid.uuid4().hex}")
+        sinks.upsert_versioned(batch, table, ["site", "date", "engine"], batch_id, CLICK_TREND, staging)
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint))
@@ -125,10 +129,7 @@ def click_trend_stream_job(spark: SparkSession, data_dir: str, out_dir: str | No
     table = os.path.join(out_dir, "trend")
     click_trend_stream(spark, table_path(data_dir, "click_log_lines"), table,
                        os.path.join(out_dir, "checkpoint"))
-    try:
-        return spark.read.parquet(table).select(*CLICK_TREND.fieldNames())
-    except Exception:
-        return spark.createDataFrame([], CLICK_TREND)
+    return sinks.read_versioned(spark, table, CLICK_TREND)
 
 
 # -- daily traffic ----------------------------------------------------------------

@@ -49,3 +49,19 @@ def previous_version(spark, path: str, version: int, schema) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).where(F.col("version") == latest).select(*schema.fieldNames())
+
+
+def upsert_versioned(batch: DataFrame, path: str, keys: list[str], batch_id: int, schema,
+                     staging: str) -> None:
+    """Merge a micro-batch into a small table kept as one version per batch.
+
+    The previous version's rows whose key is in the batch are replaced; the
+    result is staged at ``staging`` and written as version ``batch_id``, so
+    replaying a batch rewrites the same version.
+    """
+    spark = batch.sparkSession
+    current = previous_version(spark, path, batch_id, schema)
+    updates = batch.select(*schema.fieldNames())
+    merged = current.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    merged.write.mode("overwrite").parquet(staging)
+    write_version(spark.read.parquet(staging), path, batch_id)

@@ -73,7 +73,7 @@ def test_click_trend_stream_matches_batch(spark, sf001, scratch_dir):
     import datetime as dt
     lo = newest - dt.timedelta(days=13)
     want = CK.click_trend(rows).where(f"date >= '{lo}'")
-    got = spark.read.parquet(table).where(f"date >= '{lo}'").select("site", "date", "engine", "clicks")
+    got = stream_sinks.read_versioned(spark, table, S.CLICK_TREND).where(f"date >= '{lo}'")
     assert rows_of(got) and rows_of(got) == rows_of(want)
 
 
