@@ -165,15 +165,18 @@ def daily_traffic_stream(spark: SparkSession, source: str, table: str, checkpoin
     once.
     """
     events = _file_stream(spark, source, schemas.TRAFFIC_EVENTS, max_files_per_trigger)
-    prepared = events.select(
-        "site", "user_id", "event_id",
+    # Events arrive in received_at order; the watermark on it tells each
+    # visitor which days are final.  A repeated delivery arriving more than
+    # an hour after the first one is dropped as late, which is what it is.
+    prepared = events.withWatermark("received_at", "1 hour").select(
+        "site", "user_id", "event_id", "received_at",
         F.unix_micros("ts").alias("ts_micros"),
         (F.col("event_type") == "view").cast("long").alias("is_view"))
     # Python workers get the state function by value, so the job needs no
     # package installed on the executors.
     cloudpickle.register_pickle_by_value(visitors)
     deltas = prepared.groupBy("site", "user_id").applyInPandasWithState(
-        visitors.visitor_update, _DELTA, visitors.VISITOR_STATE, "append", GroupStateTimeout.NoTimeout)
+        visitors.visitor_update, _DELTA, visitors.VISITOR_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         bs = batch.sparkSession

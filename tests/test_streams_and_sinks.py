@@ -169,3 +169,59 @@ def test_scan_fetches_keeps_text_as_stored(spark, sf001):
     typed = A.scan_fetches(tables.page_fetches(spark, sf001))
     assert typed.count() == typed.select("site", "report_date", "url").distinct().count()
     assert typed.where("status_code != 200 AND body != ''").count() == 0
+
+
+class _State:
+    """A stand-in for Spark's GroupState in unit tests of the state function."""
+
+    def __init__(self, watermark_ms=0):
+        self.value, self.watermark_ms, self.timeout = None, watermark_ms, None
+        self.hasTimedOut = False
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout = ms
+
+
+def test_visitor_state_drops_final_days():
+    import datetime as dt
+
+    import numpy as np
+    import pandas as pd
+
+    from sitewatch.streaming import visitors as V
+
+    day = V._DAY_MICROS
+
+    def batch(rows):
+        return pd.DataFrame({"ts_micros": [r[0] for r in rows], "event_id": [r[1] for r in rows],
+                             "is_view": [r[2] for r in rows]})
+
+    # Made-up visits of one visitor: day 1 twice (one session), day 2, later day 9.
+    first = [(1 * day + 3600_000_000, 1, 1), (1 * day + 3700_000_000, 2, 0), (2 * day, 3, 1)]
+    state = _State()
+    out1 = pd.concat(list(V.visitor_update(("s", 7), iter([batch(first)]), state)))
+    state.watermark_ms = (9 * day) // 1000
+    out2 = pd.concat(list(V.visitor_update(("s", 7), iter([batch([(9 * day + 60, 4, 1)])]), state)))
+    events = np.frombuffer(state.value[0], dtype=np.int64).reshape(-1, 3)
+    assert list(events[:, 1]) == [4]          # days 1 and 2 are final and dropped
+    assert state.value[2] == first[0][0]      # first event ever is remembered
+    assert state.value[3] == 2 * day          # newest dropped event
+    totals = pd.concat([out1, out2]).groupby("date").sum(numeric_only=True)
+    epoch = dt.date(1970, 1, 1)
+    assert totals.loc[epoch + dt.timedelta(days=1)].tolist() == [1, 1, 1, 1]
+    assert totals.loc[epoch + dt.timedelta(days=2)].tolist() == [1, 1, 1, 0]
+    assert totals.loc[epoch + dt.timedelta(days=9)].tolist() == [1, 1, 1, 0]
