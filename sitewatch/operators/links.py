@@ -14,7 +14,6 @@ from sitewatch.functions.urls import is_crawlable, resolve
 from sitewatch.operators.audit import CRAWL_KEY, PAGE_KEY, fetch_status, typed_fetches
 
 LINK_KEY = PAGE_KEY + ["link_pos"]
-LINK_COLUMNS = LINK_KEY + ["href", "origin", "target"]
 
 
 def page_links(fetches: DataFrame) -> DataFrame:

@@ -159,7 +159,7 @@ def filter_date_range(events: DataFrame, preset="last_28", start=None, end=None,
     return distinct.where(in_span(*span))
 
 
-def _metrics(sessioned: DataFrame, span, dims: list[str], site_level=True) -> DataFrame:
+def _metrics(sessioned: DataFrame, span, dims: list[str]) -> DataFrame:
     """Metrics per (site, *dims) over events in the span."""
     rows = sessioned
     if span is not None:

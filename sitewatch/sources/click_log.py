@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitewatch.functions.text import file_name, first_iso_date, slug
+from sitewatch.functions.text import file_name, first_iso_date, slug, strip_ws
 
-CLICK_COLUMNS = ["file_path", "line_no", "file_date", "date", "run_timestamp", "site", "engine", "clicks"]
 LOG_HEADER = "date,run_timestamp,site,engine,clicks"
 
 _FIELDS = "f1 STRING, f2 STRING, f3 STRING, f4 STRING, f5 STRING"
@@ -37,7 +36,7 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
 
 
 def _clicks_value(text):
-    number = F.trim(text).try_cast("decimal(38,10)")
+    number = strip_ws(text).try_cast("decimal(38,10)")
     return F.coalesce(number.cast("long"), F.lit(0)).cast("long")
 
 
@@ -50,7 +49,7 @@ def read_click_log(lines: DataFrame) -> DataFrame:
     p = parse_click_lines(lines)
     keep = ((F.col("line") != "")
             & (F.col("n_fields") >= 4)
-            & (F.lower(F.trim(F.col("f1"))) != "date"))
+            & (F.lower(strip_ws(F.col("f1"))) != "date"))
     legacy = F.col("n_fields") == 4
     date_text = F.col("f1")
     return p.where(keep).select(

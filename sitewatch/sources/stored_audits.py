@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitewatch.functions.text import file_name, first_iso_date
 from sitewatch.sources.schemas import AUDIT_COLUMNS
 
-REPORT_ROOT = "seo_reports/"
+# Text that separates the site from the date in an audit report file name.
 AUDIT_MARK = "_technical_audit_"
 
 
@@ -43,6 +43,8 @@ def report_dates(stored_audits: DataFrame, click_log_lines: DataFrame) -> DataFr
              .select(first_iso_date(file_name(F.col("file_path"))).alias("report_date"))
              .where(F.col("report_date").isNotNull())
              .distinct())
+    # Distinct calendar dates are few (a few hundred a year), so one ordered
+    # window over all of them is safe.
     return dates.select(
         "report_date",
         F.row_number().over(Window.orderBy(F.desc("report_date"))).cast("int").alias("date_rank"))

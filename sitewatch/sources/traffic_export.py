@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitewatch.functions.text import strip_ws
+
 EXPORT_METRICS = ["sessions", "totalUsers", "screenPageViews", "newUsers"]
 
 
 def whole_number(text):
     """Trimmed text read as a decimal and truncated toward zero; else null."""
-    return F.trim(text).try_cast("decimal(38,10)").cast("long")
+    return strip_ws(text).try_cast("decimal(38,10)").cast("long")
 
 
 def read_traffic_export(export: DataFrame) -> DataFrame:

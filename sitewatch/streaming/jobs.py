@@ -27,7 +27,6 @@ from sitewatch.sources.tables import table_path
 from sitewatch.streaming import sinks, visitors
 
 CLICK_HORIZON_DAYS = 14
-LATE_EVENT_DAYS = 3
 
 
 def _file_stream(spark: SparkSession, source: str, schema: T.StructType,
