@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,3 +56,43 @@ def slices(lengths, most: int):
         held += n
     if start < len(lengths):
         yield start, len(lengths)
+
+
+# Bits of a filter; with many more values than this it lets most through,
+# and the join that follows it drops them.
+FILTER_BITS = 1 << 24
+
+
+def bit_filter(df: DataFrame, column: str) -> np.ndarray:
+    """A filter of fixed size over the long values of ``column``."""
+    place = F.pmod(F.col(column), F.lit(FILTER_BITS))
+    rows = (df.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect())
+    # Bucket n holds the values 32768 * (n - 1) + 1 to 32768 * n.
+    table = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
+    for r in rows:
+        table[r["bucket"]] = np.frombuffer(r["bits"], np.uint8)
+    return table
+
+
+def may_hold(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which of the int64 ``values`` the filter lets through."""
+    at = values % FILTER_BITS
+    bucket, bit = np.where(at > 0, 1 + (at - 1) // 32768, 0), np.where(at > 0, (at - 1) % 32768, 0)
+    return (table[bucket, bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def largest_counts(df: DataFrame, most: int, count_col: str = "n") -> DataFrame:
+    """Rows of the highest counts, at most ``most`` of them.
+
+    The cut lies between two levels of the count, eight to every doubling, so
+    rows of equal counts stay or go together.
+    """
+    level = F.floor(F.log2(count_col) * 8)
+    held, cut = 0, None
+    for r in df.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        held += r["count"]
+        if held > most:
+            break
+        cut = r["level"]
+    return df.where(level >= cut) if cut is not None else df.where("false")

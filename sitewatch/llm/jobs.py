@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.llm import jaccard_join, language_id, line_dedup, mixing, piece_tokens, quality_classifier
+from sitewatch.llm import backoff_model, jaccard_join, language_id, line_dedup, mixing, piece_tokens
+from sitewatch.llm import quality_classifier, repeated_passages, vector_search
 from sitewatch.llm.common import read
 
 ACCEPT = 0.7
@@ -70,3 +71,20 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped by links of 90 percent equal three-word shingles."""
     return jaccard_join.similar_documents(read(spark, data_dir, "documents"), size=3, percent=90)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest inner products of every hundredth vector."""
+    return vector_search.top_inner_products(read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from four of five folds."""
+    docs = read(spark, data_dir, "documents")
+    scored = backoff_model.score_texts(docs, docs.where(fold(5) != 1))
+    return scored.withColumn("held_out", fold(5) == 1)
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents have in common."""
+    return repeated_passages.repeated_passages(read(spark, data_dir, "documents"))
