@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.llm import backoff_model, jaccard_join, language_id, line_dedup, mixing, piece_tokens
-from sitewatch.llm import quality_classifier, repeated_passages, vector_search
+from sitewatch.llm import quality_classifier, quality_rules, repeated_passages, vector_search
 from sitewatch.llm.common import read
 
 ACCEPT = 0.7
@@ -88,3 +88,8 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents have in common."""
     return repeated_passages.repeated_passages(read(spark, data_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule figures, perplexity bounds and the verdict on every document."""
+    return quality_rules.filter_quality(read(spark, data_dir, "documents"))
