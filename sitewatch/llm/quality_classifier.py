@@ -43,11 +43,12 @@ def features(text: cp.Chars) -> list[tuple[np.ndarray, np.ndarray]]:
     for n in (3, 4):
         if len(p) < n:
             continue
-        inner = ~gap[1:len(p) - n + 2]
-        inner[text.ends[text.ends < len(inner)]] = False
+        size = len(p) - n + 1
+        inner = ~gap[1:size + 1]
         if n == 4:
-            inner = inner[:-1] & inner[1:]
-        at = np.flatnonzero(inner[:len(p) - n + 1])
+            inner &= ~gap[2:size + 2]
+        inner[text.ends[text.ends < size]] = False
+        at = np.flatnonzero(inner)
         grams = p[at]
         for j in range(1, n):
             grams = (grams << np.uint64(16)) ^ p[at + j]
