@@ -48,7 +48,7 @@ def resolve(href: Column, origin: Column) -> Column:
     """
     rel = F.regexp_replace(href, r"^/", "")
     path = F.regexp_extract(rel, r"^([^?#]*)", 1)
-    rest = F.regexp_extract(rel, r"^[^?#]*(.*)$", 1)
+    rest = F.regexp_extract(rel, r"(?s)^[^?#]*(.*)$", 1)
     joined = F.concat(origin, F.lit("/"), _fold_dot_segments(path), rest)
     return (F.when(href.rlike(_SCHEME), href)
             .when(href.startswith("//"), F.concat(F.lit("https:"), href))

@@ -68,35 +68,20 @@ def click_run_totals(rows: DataFrame) -> DataFrame:
                         p["engine"], F.lit("="), p["clicks"].cast("string"))), ", ").alias("breakdown")))
 
 
-MAX_ENGINES = 10_000
-
-
-def listed_engines(results: DataFrame, engines=None) -> list[str]:
-    """The engine list: given, or the distinct engines of the results.
-
-    Engines are a handful of search hosts; the list is size-checked before
-    it is taken to the driver.
-    """
-    if engines is not None:
-        return list(engines)
-    found = results.select("engine").distinct().limit(MAX_ENGINES + 1).collect()
-    if len(found) > MAX_ENGINES:
-        raise ValueError(f"more than {MAX_ENGINES} engines; pass the engine list")
-    return sorted(r[0] for r in found if r[0] is not None)
-
-
 def result_hits_by_engine(results: DataFrame, engines=None) -> DataFrame:
     """Per run and listed engine: distinct stored result links containing
     the site's domain (case-sensitive); listed engines without hits get 0.
 
-    No link is opened.  The run-by-engine grid is each run row with the
-    (small, checked) engine list exploded next to it.
+    No link is opened.  Without ``engines``, the engines of all results are
+    listed: one row holds them, and every run gets a row for each.
     """
-    names = listed_engines(results, engines)
     distinct = results.distinct()
-    grid = (distinct.select("site", "run_timestamp").distinct()
-            .select("site", "run_timestamp",
-                    F.explode(F.array(*[F.lit(e) for e in names]).cast("array<string>")).alias("engine")))
+    runs = distinct.select("site", "run_timestamp").distinct()
+    if engines is None:
+        runs = runs.join(results.agg(F.collect_set("engine").alias("engines")))
+    else:
+        runs = runs.withColumn("engines", F.array(*[F.lit(e) for e in engines]).cast("array<string>"))
+    grid = runs.select("site", "run_timestamp", F.explode("engines").alias("engine"))
     hits = (distinct.where(F.col("href").isNotNull() & F.col("href").contains(F.col("site")))
             .groupBy("site", "run_timestamp", "engine")
             .agg(F.count(F.lit(1)).alias("hits")))

@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +30,6 @@ from sitewatch.session import checkpoint_dir
 from sitewatch.sources.schemas import AUDIT_COLUMNS
 
 DEFAULT_MAX_PAGES = 80
-# Largest number of rows one task may number with a per-crawl window.
-WINDOW_ROWS_LIMIT = 2_000_000
 # Consecutive parent pages whose counts are summed together.
 PARENT_BUCKET = 4096
 AUDIT_REPORT_COLUMNS = ["site", "report_date", "crawl_order", *AUDIT_COLUMNS]
@@ -49,19 +46,6 @@ def _materialize(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.parquet(folder)
 
 
-def _number_in_crawl(candidates: DataFrame) -> DataFrame:
-    """First discovery and numbering of a level's URLs for bounded crawls:
-    one window per crawl numbers the targets.  Used only when every crawl's
-    edge count is under the limit."""
-    first = _first_discovery(candidates)
-    by_crawl = Window.partitionBy(*CRAWL_KEY)
-    ordered = by_crawl.orderBy("parent_order", "link_pos")
-    return first.select(
-        "*",
-        (F.col("visited") + F.row_number().over(ordered)).alias("crawl_order"),
-        (F.col("visited") + F.count(F.lit(1)).over(by_crawl)).alias("next_visited"))
-
-
 def _first_discovery(candidates: DataFrame) -> DataFrame:
     """Each target's least (parent order, link_pos), aggregated map-side."""
     return (candidates.groupBy(*CRAWL_KEY, "target")
@@ -103,15 +87,12 @@ def _number_by_parent(candidates: DataFrame, bucket: int = PARENT_BUCKET) -> Dat
 def reachable_pages(fetches: DataFrame, crawl_seeds: DataFrame,
                     max_pages: int | None = DEFAULT_MAX_PAGES,
                     links: DataFrame | None = None,
-                    window_rows_limit: int = WINDOW_ROWS_LIMIT,
                     parent_bucket: int = PARENT_BUCKET) -> DataFrame:
     """Visit order, depth and parent of every URL a crawl reaches.
 
     ``crawl_seeds`` holds (site, report_date, site_url).  ``max_pages=None``
     lifts the page budget.  URLs without a stored response are visited with
-    status ``not fetched`` and use budget like any other.  Crawls with more
-    than ``window_rows_limit`` edges are numbered per parent (see
-    ``_number_by_parent``).
+    status ``not fetched`` and use budget like any other.
     """
     spark = fetches.sparkSession
     scratch = os.path.join(checkpoint_dir(spark), f"reach-{uuid.uuid4().hex}")
@@ -138,30 +119,21 @@ def reachable_pages(fetches: DataFrame, crawl_seeds: DataFrame,
         F.col("t_code").alias("status_code"),
         F.lit(1).alias("visited"),
     ), os.path.join(scratch, "level-0"))
-    levels = [level]
-    # A level of a crawl never has more new URLs than the crawl has edges.
-    # When that is bounded, one window per crawl numbers a level; otherwise
-    # the numbering is split into bounded groups.
-    largest = edges.groupBy(*CRAWL_KEY).count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_rows_limit:
-        number = _number_in_crawl
-    else:
-        number = partial(_number_by_parent, bucket=parent_bucket)
-
+    paths = [os.path.join(scratch, "level-0")]
     depth = 0
     while True:
         depth += 1
         frontier = level.where(F.col("status_code") == 200)
         if max_pages is not None:
             frontier = frontier.where(F.col("visited") < max_pages)
-        seen = reduce(DataFrame.unionByName,
-                      [lv.select(*CRAWL_KEY, F.col("url").alias("target")) for lv in levels])
+        # One scan of all levels so far, however many there are.
+        seen = spark.read.schema(level.schema).parquet(*paths).select(*CRAWL_KEY, F.col("url").alias("target"))
         candidates = (frontier
                       .select(*CRAWL_KEY, F.col("url").alias("parent_url"),
                               F.col("crawl_order").alias("parent_order"), "visited")
                       .join(edges, CRAWL_KEY + ["parent_url"], "inner")
                       .join(seen, CRAWL_KEY + ["target"], "left_anti"))
-        numbered = number(candidates)
+        numbered = _number_by_parent(candidates, parent_bucket)
         new_level = numbered.select(
             *CRAWL_KEY,
             F.col("crawl_order").cast("int").alias("crawl_order"),
@@ -178,9 +150,9 @@ def reachable_pages(fetches: DataFrame, crawl_seeds: DataFrame,
         level = _materialize(new_level, os.path.join(scratch, f"level-{depth}"))
         if level.isEmpty():
             break
-        levels.append(level)
+        paths.append(os.path.join(scratch, f"level-{depth}"))
 
-    return reduce(DataFrame.unionByName, levels).select(*VISIT_COLUMNS)
+    return spark.read.schema(level.schema).parquet(*paths).select(*VISIT_COLUMNS)
 
 
 def reachable_pages_uncapped(fetches: DataFrame, crawl_seeds: DataFrame,

@@ -37,46 +37,20 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return events.distinct()
 
 
-# Largest number of one visitor's events a single window task may order.
-WINDOW_ROWS_LIMIT = 2_000_000
-# Width of the time buckets a heavier visitor's events are split into.
+# Width of the time buckets that a visitor's events are ordered in.
 SESSION_BUCKET_SECONDS = 3600
 
 
-def sessionize(events: DataFrame, window_rows_limit: int = WINDOW_ROWS_LIMIT,
-               bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
-    """Add session_no and is_user_first per (site, user_id), ordered by
-    (ts, event_id), over all the events given.
-
-    The busiest visitor's event count is checked first: under the limit one
-    window per visitor orders the events; above it the events are split into
-    time buckets (see ``_sessionize_in_buckets``).
-    """
-    largest = (events.groupBy("site", "user_id").count()
-               .agg(F.max("count")).first()[0] or 0)
-    if largest <= window_rows_limit:
-        return _sessionize_per_visitor(events)
-    return _sessionize_in_buckets(events, bucket_seconds)
-
-
 def _starts(ts, prev):
     gap = F.unix_micros(ts) - F.unix_micros(prev)
     return F.when(prev.isNull() | (gap > SESSION_GAP_SECONDS * 1_000_000), 1).otherwise(0)
 
 
-def _sessionize_per_visitor(events: DataFrame) -> DataFrame:
-    w = Window.partitionBy("site", "user_id").orderBy("ts", "event_id")
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (events.withColumn("new_session", _starts(F.col("ts"), F.lag("ts").over(w)))
-            .withColumn("session_no", F.sum("new_session").over(running).cast("int"))
-            .withColumn("is_user_first", F.row_number().over(w) == 1)
-            .drop("new_session"))
-
-
-def _sessionize_in_buckets(events: DataFrame, bucket_seconds: int) -> DataFrame:
-    """Sessions of visitors too busy for one task.
+def sessionize(events: DataFrame, bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
+    """Add session_no and is_user_first per (site, user_id), ordered by
+    (ts, event_id), over all the events given.
 
-    Events are ordered within (site, user, time bucket).  The first event of
+    No task gets more than one bucket of a visitor's events.  Events are ordered within (site, user, time bucket).  The first event of
     a bucket takes the last time of the visitor's previous bucket, and the
     session number adds the starts of all earlier buckets.  The windows over
     a visitor's buckets see one row per bucket; the others see one bucket.
@@ -159,13 +133,25 @@ def filter_date_range(events: DataFrame, preset="last_28", start=None, end=None,
     return distinct.where(in_span(*span))
 
 
-def _metrics(sessioned: DataFrame, span, dims: list[str]) -> DataFrame:
+def sessions_in_span(events: DataFrame, span) -> DataFrame:
+    """The span's distinct events with their sessions.
+
+    Only events of the span are sessionized; a session that began earlier
+    counts like any other.  ``is_user_first`` marks a visitor's first event
+    ever, found with one aggregate over the history.
+    """
+    within = F.lit(False) if span is None else in_span(*span)
+    rows = sessionize(distinct_events(events.select(*EVENT_COLUMNS, "device").where(within)))
+    first = (events.groupBy("site", "user_id").agg(F.min(F.struct("ts", "event_id")).alias("first"))
+             .select("site", "user_id", "first.ts", "first.event_id").where(within)
+             .select("site", "user_id", "event_id", F.lit(True).alias("is_user_first")))
+    return (rows.drop("is_user_first").join(first, ["site", "user_id", "event_id"], "left")
+            .withColumn("is_user_first", F.coalesce("is_user_first", F.lit(False))))
+
+
+def _metrics(events: DataFrame, span, dims: list[str]) -> DataFrame:
     """Metrics per (site, *dims) over events in the span."""
-    rows = sessioned
-    if span is not None:
-        rows = rows.where(in_span(*span))
-    else:
-        rows = rows.where(F.lit(False))
+    rows = sessions_in_span(events, span)
     cols = {"date": utc_date(F.col("ts")), "pagePath": F.col("page_path"), "device": F.col("device")}
     rows = rows.select("site", "user_id", "session_no", "is_user_first", "event_type",
                        *[cols[d].alias(d) for d in dims])
@@ -190,7 +176,7 @@ def traffic_report(events: DataFrame, dimensions=("date", "pagePath"), preset="l
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}")
     span = resolve_span(events, preset, start, end, as_of)
-    out = _metrics(sessionize(distinct_events(events)), span, dims)
+    out = _metrics(events, span, dims)
     if order_by_metric and limit:
         metric = F.desc(order_by_metric) if desc else F.asc(order_by_metric)
         w = Window.partitionBy("site").orderBy(metric, *[F.asc_nulls_last(d) for d in dims])
@@ -207,7 +193,7 @@ def traffic_totals(events: DataFrame, registry: DataFrame, preset="last_28", sta
                    end=None, as_of=None) -> DataFrame:
     """The four metrics per registered site over the whole range (0 if none)."""
     span = resolve_span(events, preset, start, end, as_of)
-    totals = _metrics(sessionize(distinct_events(events)), span, [])
+    totals = _metrics(events, span, [])
     sites = registry.select(F.lower("domain").alias("site")).distinct()
     return (sites.join(totals, "site", "left")
             .select("site", *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in METRICS]))
@@ -219,8 +205,7 @@ def approx_traffic_totals(events: DataFrame, registry: DataFrame, preset="last_2
     and new users; page views stay exact.  Each aggregate keeps a fixed-size
     sketch per site, so the final shuffle is bounded by the number of sites."""
     span = resolve_span(events, preset, start, end, as_of)
-    rows = sessionize(distinct_events(events))
-    rows = rows.where(in_span(*span)) if span is not None else rows.where(F.lit(False))
+    rows = sessions_in_span(events, span)
     totals = (rows.groupBy("site")
               .agg(F.approx_count_distinct(F.xxhash64("user_id", "session_no"), rsd).alias("sessions"),
                    F.approx_count_distinct("user_id", rsd).alias("totalUsers"),
@@ -236,7 +221,7 @@ def top_pages(events: DataFrame, preset="last_28", start=None, end=None, as_of=N
               limit: int = 25) -> DataFrame:
     """Each site's paths with most page views (ties: path ascending, null last)."""
     span = resolve_span(events, preset, start, end, as_of)
-    per_path = _metrics(sessionize(distinct_events(events)), span, ["pagePath"])
+    per_path = _metrics(events, span, ["pagePath"])
     w = Window.partitionBy("site").orderBy(F.desc("screenPageViews"), F.asc_nulls_last("pagePath"))
     return (per_path.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= limit)
@@ -251,7 +236,6 @@ def compare_periods(events: DataFrame, registry: DataFrame, preset="last_28", st
     one row per registered site and metric; delta is null when the earlier
     value is 0."""
     span = resolve_span(events, preset, start, end, as_of)
-    sessioned = sessionize(distinct_events(events))
     sites = registry.select(F.lower("domain").alias("site")).distinct()
     if span is None:
         cur = prev = None
@@ -261,7 +245,7 @@ def compare_periods(events: DataFrame, registry: DataFrame, preset="last_28", st
         cur, prev = span, (prev_end - dt.timedelta(days=days - 1), prev_end)
 
     def totals(s, tag):
-        t = _metrics(sessioned, s, [])
+        t = _metrics(events, s, [])
         return sites.join(t, "site", "left").select(
             "site", F.explode(F.array(*[
                 F.struct(F.lit(m).alias("metric"), F.coalesce(m, F.lit(0)).cast("long").alias(tag))

@@ -56,7 +56,8 @@ def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str,
     seeds = S.attach_site(fetches, registry)
     paths = {name: os.path.join(out_dir, name) for name in ("audit", "keywords", "clusters", "rejects")}
 
-    S.unknown_site_rejects(fetches, registry).write.mode("overwrite").parquet(paths["rejects"])
+    rejects = S.unknown_site_rejects(fetches, registry)
+    sinks.write_report(rejects, paths["rejects"])
 
     visits = R.reachable_pages(fetches, seeds, max_pages)
     sinks.write_report(R.crawl_audit(visits, A.technical_audit(fetches)), paths["audit"])
@@ -64,7 +65,9 @@ def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str,
 
     sample = K.keyword_page_sample(audit, max_keyword_pages)
     sinks.write_report(K.keyword_report(fetches, sample), paths["keywords"])
-    keywords = sinks.read_report(spark, paths["keywords"], schemas.KEYWORD_REPORT)
+    # Only pages of this run's sample: the folder also holds other crawls.
+    keywords = (sinks.read_report(spark, paths["keywords"], schemas.KEYWORD_REPORT)
+                .join(sample.select(*CRAWL_KEY, "url"), [*CRAWL_KEY, "url"], "left_semi"))
 
     clusters = C.cluster_report(C.keyword_clusters(C.keyword_candidates(keywords, seeds)))
     sinks.write_report(clusters, paths["clusters"])
@@ -73,7 +76,7 @@ def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str,
         "audit": audit.select(*R.AUDIT_REPORT_COLUMNS),
         "keywords": keywords.select(*K.REPORT_COLUMNS),
         "clusters": sinks.read_report(spark, paths["clusters"], schemas.CLUSTER_REPORT),
-        "rejects": spark.read.parquet(paths["rejects"]),
+        "rejects": sinks.read_report(spark, paths["rejects"], rejects.schema),
         "summary": run_summary(seeds, audit, keywords),
     }
 

@@ -61,6 +61,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         except Exception:
             configured = None
     if not configured:
+        if not sc.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="sitewatch-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

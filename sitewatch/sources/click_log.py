@@ -22,7 +22,7 @@ _QUOTED = r'"(?:[^"]|"")*"'
 
 def parse_click_lines(lines: DataFrame) -> DataFrame:
     """Every line with its field count and first five fields (no filtering)."""
-    fields = F.from_csv(F.col("line"), _FIELDS, {"mode": "PERMISSIVE"})
+    fields = F.from_csv(F.col("line"), _FIELDS, {"mode": "PERMISSIVE", "escape": '"'})
     n_fields = F.regexp_count(F.regexp_replace("line", _QUOTED, "x"), F.lit(",")) + 1
     parsed = lines.select("file_path", "line_no", "line", n_fields.alias("n_fields"), fields.alias("f"))
 
@@ -37,7 +37,7 @@ def parse_click_lines(lines: DataFrame) -> DataFrame:
 
 def _clicks_value(text):
     number = strip_ws(text).try_cast("decimal(38,10)")
-    return F.coalesce(number.cast("long"), F.lit(0)).cast("long")
+    return F.coalesce(number.try_cast("long"), F.lit(0)).cast("long")
 
 
 def read_click_log(lines: DataFrame) -> DataFrame:

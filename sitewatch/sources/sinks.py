@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,20 @@ def read_report(spark, path: str, schema=None) -> DataFrame:
     return out.select(*schema.fieldNames()) if schema is not None else out
 
 
+def read_if_present(spark, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written yet.
+
+    Any other failure is raised, so a table that cannot be read just now is
+    never taken for an empty one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def merge_by_key(spark, updates: DataFrame, path: str, keys: list[str],
                  partition_cols: list[str], scratch_name: str = "merge") -> DataFrame:
     """Upsert ``updates`` into the Parquet table at ``path`` by ``keys``.
@@ -46,12 +61,8 @@ def merge_by_key(spark, updates: DataFrame, path: str, keys: list[str],
 
     updates = updates.dropDuplicates(keys)
     touched = updates.select(*partition_cols).distinct()
-    try:
-        current = spark.read.parquet(path)
-        exists = True
-    except Exception:
-        exists = False
-    if exists:
+    current = read_if_present(spark, path)
+    if current is not None:
         kept = (current.join(touched, partition_cols, "left_semi")
                 .join(updates.select(*keys), keys, "left_anti"))
         merged = kept.unionByName(updates.select(*current.columns))

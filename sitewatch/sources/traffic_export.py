@@ -12,7 +12,7 @@ EXPORT_METRICS = ["sessions", "totalUsers", "screenPageViews", "newUsers"]
 
 def whole_number(text):
     """Trimmed text read as a decimal and truncated toward zero; else null."""
-    return strip_ws(text).try_cast("decimal(38,10)").cast("long")
+    return strip_ws(text).try_cast("decimal(38,10)").try_cast("long")
 
 
 def read_traffic_export(export: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.sources.sinks import merge_by_key
+from sitewatch.sources.sinks import merge_by_key, read_if_present
 
 
 def upsert_batch(batch: DataFrame, path: str, keys: list[str], partition_cols: list[str]) -> None:
@@ -19,10 +19,10 @@ def upsert_batch(batch: DataFrame, path: str, keys: list[str], partition_cols: l
 
 
 def _latest_version(spark, path: str, before: int | None = None):
-    try:
-        versions = spark.read.parquet(path).select("version")
-    except Exception:
+    table = read_if_present(spark, path)
+    if table is None:
         return None
+    versions = table.select("version")
     if before is not None:
         versions = versions.where(F.col("version") < before)
     return versions.agg(F.max("version")).first()[0]

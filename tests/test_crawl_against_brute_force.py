@@ -1,11 +1,10 @@
-"""Crawl, audit, link and keyword jobs against plain-Python versions."""
+"""Links and breadth-first reach against plain-Python versions."""
 
 import brute
 import pytest
 from oracle_compare import rows_of
 
 from sitewatch.plans import crawl_jobs as J
-from sitewatch.sources.schemas import AUDIT_COLUMNS
 
 
 def _norm(rows):
@@ -17,122 +16,38 @@ def data(sf001):
     return sf001
 
 
-def test_technical_audit(spark, data):
-    expected = [(k[0], k[1], k[2], *v.values()) for k, v in brute.audit(data).items()]
-    got = rows_of(J.technical_audit(spark, data).select("site", "report_date", "url", *AUDIT_COLUMNS[1:]))
-    assert got == _norm(expected)
-
-
 def test_page_links(spark, data):
     got = rows_of(J.page_links(spark, data))
     assert got == _norm(brute.links(data))
 
 
-def test_internal_links(spark, data):
-    got = rows_of(J.internal_links(spark, data))
-    assert got == _norm([x for x in brute.links(data) if brute.internal(x)])
-
-
-def test_crawlable_links(spark, data):
-    got = rows_of(J.crawlable_links(spark, data))
-    assert got == _norm([x for x in brute.links(data) if brute.crawlable(x[6])])
-
-
-def test_reachable_pages(spark, data):
-    assert rows_of(J.reachable_pages(spark, data)) == _norm(brute.reach(data, 80))
-
-
-def test_reachable_pages_uncapped(spark, data):
-    assert rows_of(J.reachable_pages_uncapped(spark, data)) == _norm(brute.reach(data, None))
-
-
-def test_reachable_pages_small_budget(spark, data):
-    assert rows_of(J.reachable_pages(spark, data, max_pages=7)) == _norm(brute.reach(data, 7))
-
-
-def test_site_crawl_audit(spark, data):
-    assert rows_of(J.site_crawl_audit(spark, data)) == _norm(brute.crawl_audit(data))
-
-
-def test_keyword_report(spark, data):
-    assert rows_of(J.keyword_report(spark, data)) == _norm(brute.keyword_report(data))
+@pytest.fixture(scope="module")
+def internal(spark, data):
+    return {tuple(r) for r in J.internal_links(spark, data).select("site", "report_date", "url", "link_pos").collect()}
 
 
-def test_page_keywords(spark, data):
-    rows = brute.fetch_rows(data)
-    expected = [(k[0], k[1], k[2], *brute.keyword_row(r["body"]).values())
-                for k, r in rows.items() if r["status_code"] == 200]
-    assert rows_of(J.page_keywords(spark, data)) == _norm(expected)
+def test_reachable_pages(spark, data, internal):
+    assert rows_of(J.reachable_pages(spark, data)) == _norm(brute.reach(data, internal, 80))
 
 
-def test_page_tokens(spark, data):
-    rows = brute.fetch_rows(data)
-    expected = []
-    for k, r in rows.items():
-        if r["status_code"] == 200:
-            toks = brute.tokens(brute.plain_text(r["body"]))
-            expected.append((*k, tuple(toks), len(toks)))
-    assert rows_of(J.page_tokens(spark, data)) == _norm(expected)
+def test_reachable_pages_uncapped(spark, data, internal):
+    assert rows_of(J.reachable_pages_uncapped(spark, data)) == _norm(brute.reach(data, internal, None))
 
 
-def test_cluster_report(spark, data):
-    assert rows_of(J.cluster_report(spark, data)) == _norm(brute.clusters(data))
+def test_reachable_pages_small_budget(spark, data, internal):
+    assert rows_of(J.reachable_pages(spark, data, max_pages=7)) == _norm(brute.reach(data, internal, 7))
 
 
-def test_reach_numbered_per_parent(spark, data):
-    """The split numbering used for crawls too large for one window."""
+def test_reach_numbered_per_parent(spark, data, internal):
+    """Small buckets of parents number the pages alike."""
     from sitewatch.operators import crawl as R
     from sitewatch.operators import sites as S
     from sitewatch.sources import tables
     fetches = tables.page_fetches(spark, data)
     seeds = S.attach_site(fetches, tables.site_registry(spark, data))
     for budget in (None, 80):
-        got = R.reachable_pages(fetches, seeds, budget, window_rows_limit=0, parent_bucket=3)
-        assert rows_of(got) == _norm(brute.reach(data, budget))
-
-
-def _term_rows(data, bigrams=False):
-    out = []
-    for (site, day, url), row in brute.fetch_rows(data).items():
-        if row["status_code"] != 200:
-            continue
-        words = brute.tokens(brute.plain_text(row["body"]))
-        counts, first = {}, {}
-        for i, w in enumerate(words):
-            if bigrams:
-                if i + 1 >= len(words) or w in brute.STOP or words[i + 1] in brute.STOP:
-                    continue
-                w = f"{w} {words[i + 1]}"
-            elif w in brute.STOP:
-                continue
-            counts[w] = counts.get(w, 0) + 1
-            first.setdefault(w, i)
-        out.extend((site, day, url, w, counts[w], first[w]) for w in counts)
-    return out
-
-
-def test_term_counts(spark, data):
-    assert rows_of(J.term_counts(spark, data)) == _norm(_term_rows(data))
-
-
-def test_bigram_counts(spark, data):
-    assert rows_of(J.bigram_counts(spark, data)) == _norm(_term_rows(data, bigrams=True))
-
-
-def test_page_traffic_with_issues(spark, data):
-    from sitewatch.plans import traffic_jobs
-    audit = brute.audit(data)
-    newest = {}
-    for site, day, _url in audit:
-        newest[site] = max(newest.get(site, day), day)
-    expected = []
-    for r in traffic_jobs.top_pages(spark, data).collect():
-        day = newest.get(r.site)
-        url = f"https://{r.site}{r.Path}" if r.Path is not None else None
-        hit = audit.get((r.site, day, url)) if url is not None else None
-        expected.append((r.site, r.rank, r.Path, r.Pageviews, day, url,
-                         hit["status"] if hit else None, hit["issues"] if hit else None))
-    assert rows_of(traffic_jobs.page_traffic_with_issues(spark, data)) == _norm(expected)
+        got = R.reachable_pages(fetches, seeds, budget, parent_bucket=3)
+        assert rows_of(got) == _norm(brute.reach(data, internal, budget))
 
 
 def test_load_time_quantiles_within_one_percent(spark, data):

@@ -315,5 +315,5 @@ def test_bucketed_sessions_equal_per_visitor_sessions(spark, sf001):
     events = TR.distinct_events(tables.traffic_events(spark, sf001))
     cols = ["event_id", "session_no", "is_user_first"]
     plain = TR.sessionize(events).select(*cols).collect()
-    split = TR.sessionize(events, window_rows_limit=0, bucket_seconds=600).select(*cols).collect()
+    split = TR.sessionize(events, bucket_seconds=600).select(*cols).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, split))
