@@ -47,7 +47,7 @@ def flattened_shares(cells: DataFrame, dimensions: list[str], power: float) -> D
     return reduce(DataFrame.union, map(one, dimensions))
 
 
-def rake(cells: DataFrame, targets: DataFrame, dimensions: list[str], most: float, tolerance: float = 0.002,
+def rake(cells: DataFrame, targets: DataFrame, dimensions: list[str], most: float, tolerance: float = 0.01,
          max_sweeps: int = 25) -> DataFrame:
     """``cells`` plus ``factor``, which brings token weights to the targets.
 
@@ -59,21 +59,23 @@ def rake(cells: DataFrame, targets: DataFrame, dimensions: list[str], most: floa
     relative to it.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    names = cells.columns
+    names, goals = cells.columns, {}
+    for d in dimensions if total else []:
+        present = cells.where("tokens > 0").select(F.col(d).alias("value")).distinct()
+        found = targets.where(F.col("dimension") == d).join(present, "value")
+        whole = found.agg(F.sum("share")).first()[0] or 1.0
+        goals[d] = stored(found.select(F.col("value").alias(d), (F.col("share") * total / whole).alias("__goal")),
+                          "mixing-goals")
     cells = cells.withColumn("factor", F.lit(1.0))
     for _ in range(max_sweeps if total else 0):
         cells = cells.withColumn("__before", F.col("factor"))
         for d in dimensions:
-            goal = targets.where(F.col("dimension") == d).select(F.col("value").alias(d), "share")
-            sums = (cells.groupBy(d).agg(F.sum(F.col("tokens") * F.col("factor")).alias("__n"))
-                    .join(goal, d, "left").withColumn("share", F.coalesce("share", F.lit(0.0))))
-            reachable = sums.agg(F.sum(F.when(F.col("__n") > 0, F.col("share"))).alias("__all"))
-            scale = F.when(F.col("__n") > 0, F.col("share") / F.col("__all") * total / F.col("__n")).otherwise(1.0)
-            # One row holds the sum of the shares.
-            sums = sums.join(F.broadcast(reachable)).select(d, scale.alias("__scale"))
-            cells = (cells.join(sums, d)
-                     .withColumn("factor", F.least(F.lit(most), F.col("factor") * F.col("__scale"))).drop("__scale"))
-        cells = stored(cells, "mixing-cells")
+            sums = cells.groupBy(d).agg(F.sum(F.col("tokens") * F.col("factor")).alias("__n")).join(goals[d], d, "left")
+            scale = F.when(F.col("__n") > 0, F.coalesce("__goal", F.lit(0.0)) / F.col("__n")).otherwise(1.0)
+            # Stored after each step, the plan does not grow with the sweeps.
+            cells = stored(cells.join(sums.select(d, scale.alias("__scale")), d)
+                           .withColumn("factor", F.least(F.lit(most), F.col("factor") * F.col("__scale")))
+                           .select(*names, "factor", "__before"), "mixing-cells")
         change = F.max(F.when((F.col("tokens") > 0) & (F.col("__before") > 0),
                               F.abs(F.col("factor") / F.col("__before") - 1)))
         changed = cells.agg(change).first()[0] or 0.0
@@ -107,7 +109,8 @@ def mix(docs: DataFrame, topic: Column | None = None, targets: DataFrame | None
         "__source": value(F.col(source_col)), "__lang": value(F.col(lang_col)),
         "__topic": value(text_kind(F.col(text_col)) if topic is None else topic),
         "n_tokens": word_count(F.col(text_col))})
-    cells = stored(marked.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")), "mixing-counts")
+    cells = stored(marked.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")).coalesce(8),
+                   "mixing-counts")
     if targets is None:
         targets = flattened_shares(cells, dimensions, power)
     else:
