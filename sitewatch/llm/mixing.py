@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitewatch.llm.common import BLANKS, stored, without
 
 NONE = "(none)"
+# Sweeps between two looks at the change.
+SWEEPS_A_ROUND = 5
 
 
 def word_count(text: Column) -> Column:
@@ -47,6 +49,16 @@ def flattened_shares(cells: DataFrame, dimensions: list[str], power: float) -> D
     return reduce(DataFrame.union, map(one, dimensions))
 
 
+def _sweep(cells: DataFrame, dimensions: list[str], most: float) -> DataFrame:
+    """Scale the factors to the goals of every dimension in turn."""
+    for d in dimensions:
+        now = F.sum(F.col("tokens") * F.col("factor")).over(Window.partitionBy(d))
+        scale = F.when(F.col("__now") > 0, F.coalesce(f"__goal{d}", F.lit(0.0)) / F.col("__now")).otherwise(1.0)
+        cells = (cells.withColumn("__now", now)
+                 .withColumn("factor", F.least(F.lit(most), F.col("factor") * scale)).drop("__now"))
+    return cells
+
+
 def rake(cells: DataFrame, targets: DataFrame, dimensions: list[str], most: float, tolerance: float = 0.01,
          max_sweeps: int = 25) -> DataFrame:
     """``cells`` plus ``factor``, which brings token weights to the targets.
@@ -56,33 +68,34 @@ def rake(cells: DataFrame, targets: DataFrame, dimensions: list[str], most: floa
     without tokens are left out.  No factor exceeds ``most``: a value that
     would need more gets what it can, and the others keep their proportions.
     Sweeps end when one changes no factor by more than ``tolerance``,
-    relative to it.
+    relative to it; this is looked at after every few sweeps.
+
+    ``cells`` has one row per combination of values in use, however many
+    documents there are.  It stays in one partition, so sweeps need no shuffle.
     """
+    names, cells = cells.columns, cells.coalesce(1)
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    names, goals = cells.columns, {}
-    for d in dimensions if total else []:
+    if not total:
+        return cells.withColumn("factor", F.lit(1.0))
+    fitted = cells.withColumn("factor", F.lit(1.0))
+    for d in dimensions:
         present = cells.where("tokens > 0").select(F.col(d).alias("value")).distinct()
         found = targets.where(F.col("dimension") == d).join(present, "value")
         whole = found.agg(F.sum("share")).first()[0] or 1.0
-        goals[d] = stored(found.select(F.col("value").alias(d), (F.col("share") * total / whole).alias("__goal")),
-                          "mixing-goals")
-    cells = cells.withColumn("factor", F.lit(1.0))
-    for _ in range(max_sweeps if total else 0):
-        cells = cells.withColumn("__before", F.col("factor"))
-        for d in dimensions:
-            sums = cells.groupBy(d).agg(F.sum(F.col("tokens") * F.col("factor")).alias("__n")).join(goals[d], d, "left")
-            scale = F.when(F.col("__n") > 0, F.coalesce("__goal", F.lit(0.0)) / F.col("__n")).otherwise(1.0)
-            # Stored after each step, the plan does not grow with the sweeps.
-            cells = stored(cells.join(sums.select(d, scale.alias("__scale")), d)
-                           .withColumn("factor", F.least(F.lit(most), F.col("factor") * F.col("__scale")))
-                           .select(*names, "factor", "__before"), "mixing-cells")
-        change = F.max(F.when((F.col("tokens") > 0) & (F.col("__before") > 0),
-                              F.abs(F.col("factor") / F.col("__before") - 1)))
-        changed = cells.agg(change).first()[0] or 0.0
-        cells = cells.select(*names, "factor")
-        if changed <= tolerance:
+        fitted = fitted.join(found.select(F.col("value").alias(d), (F.col("share") * total / whole).alias(f"__goal{d}")),
+                             d, "left")
+    fitted = stored(fitted, "mixing-goals")
+    change = F.max(F.when((F.col("tokens") > 0) & (F.col("__before") > 0),
+                          F.abs(F.col("factor") / F.col("__before") - 1)))
+    for _ in range(0, max_sweeps, SWEEPS_A_ROUND):
+        fitted = fitted.drop("__before").coalesce(1)
+        for _ in range(SWEEPS_A_ROUND - 1):
+            fitted = _sweep(fitted, dimensions, most)
+        # Stored after each round, the plan does not grow with the sweeps.
+        fitted = stored(_sweep(fitted.withColumn("__before", F.col("factor")), dimensions, most), "mixing-cells")
+        if (fitted.agg(change).first()[0] or 0.0) <= tolerance:
             break
-    return cells
+    return fitted.select(*names, "factor")
 
 
 def mix(docs: DataFrame, topic: Column | None = None, targets: DataFrame | None = None, power: float = 0.8,
@@ -110,7 +123,7 @@ def mix(docs: DataFrame, topic: Column | None = None, targets: DataFrame | None
         "__topic": value(text_kind(F.col(text_col)) if topic is None else topic),
         "n_tokens": word_count(F.col(text_col))})
     cells = stored(marked.groupBy(*dimensions).agg(F.sum("n_tokens").alias("tokens")).coalesce(8),
-                   "mixing-counts")
+                   "mixing-counts").coalesce(1)
     if targets is None:
         targets = flattened_shares(cells, dimensions, power)
     else:
