@@ -171,6 +171,23 @@ def crawl_depth_profile(visits: DataFrame) -> DataFrame:
                  F.count_if(broken).alias("broken_pages")))
 
 
+def crawl_depth_profile_capped(visits: DataFrame, max_pages: int = DEFAULT_MAX_PAGES) -> DataFrame:
+    """Per crawl and depth: pages inside the page budget and those left out.
+
+    ``visits`` is the reach without a budget.  ``budget_share`` is the part
+    of the crawl's budgeted pages that lies at this depth.
+    """
+    inside = F.col("crawl_order") <= max_pages
+    levels = (crawl_depth_profile(visits).select(*CRAWL_KEY, "depth", "pages")
+              .join(crawl_depth_profile(visits.where(inside)).select(
+                  *CRAWL_KEY, "depth", F.col("pages").alias("n"), F.col("broken_pages").alias("broken")),
+                  [*CRAWL_KEY, "depth"], "left").na.fill(0, ["n", "broken"]))
+    whole = visits.where(inside).groupBy(*CRAWL_KEY).agg(F.count("*").alias("whole"))
+    return levels.join(whole, CRAWL_KEY).select(
+        *CRAWL_KEY, "depth", "pages", F.col("n").alias("in_budget"), (F.col("pages") - F.col("n")).alias("left_out"),
+        F.col("broken").alias("broken_in_budget"), (F.col("n") / F.col("whole")).alias("budget_share"))
+
+
 def orphan_pages(fetches: DataFrame, crawl_seeds: DataFrame, visits: DataFrame,
                  links: DataFrame | None = None) -> DataFrame:
     """Stored status-200 pages of registered crawls that the seed cannot

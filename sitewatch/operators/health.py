@@ -95,6 +95,28 @@ def compare_snapshots(history: DataFrame) -> DataFrame:
     ).where(F.col("prev_date").isNotNull()))
 
 
+def compare_audit_dates(history: DataFrame, date_new=None, date_old=None) -> DataFrame:
+    """Each site's health on one audit date against that on an earlier one.
+
+    ``date_new`` defaults to a site's newest audit, ``date_old`` to the
+    nearest one before ``date_new``.  Sites without both audits are left out.
+    """
+    figures = ["health_score", "total_pages", "pages_with_issues", "broken_pages", "avg_load_time"]
+    rows = history.select("site", F.struct("report_date", *figures).alias("audit"))
+    on = lambda day: F.lit(True) if day is None else F.col("audit.report_date") == F.lit(day).cast("date")
+    new = rows.where(on(date_new)).groupBy("site").agg(F.max("audit").alias("new"))
+    old = (rows.where(on(date_old)).join(new, "site").where("audit.report_date < new.report_date")
+           .groupBy("site", "new").agg(F.max("audit").alias("old")))
+    change = lambda c: F.col(f"new.{c}") - F.col(f"old.{c}")
+    places = lambda side, c, n: F.coalesce(F.col(f"{side}.{c}"), F.lit(0.0)).cast(f"decimal(20,{n})")
+    return old.select(
+        "site", F.col("new.report_date").alias("date_new"), F.col("old.report_date").alias("date_old"),
+        *[F.col(f"new.{c}") for c in figures],
+        (places("new", "health_score", 1) - places("old", "health_score", 1)).cast("double").alias("d_health"),
+        *[change(c).alias(f"d_{c}") for c in ("total_pages", "pages_with_issues", "broken_pages")],
+        (places("new", "avg_load_time", 3) - places("old", "avg_load_time", 3)).cast("double").alias("d_avg_load"))
+
+
 def issue_counts(audit: DataFrame) -> DataFrame:
     """Occurrences of each issue label per crawl (labels keep their numbers)."""
     return (audit.select(*CRAWL_KEY, F.explode(split_labels(F.col("issues"))).alias("issue"))

@@ -170,16 +170,19 @@ def traffic_report(events: DataFrame, dimensions=("date", "pagePath"), preset="l
                    start=None, end=None, as_of=None, order_by_metric=None,
                    desc: bool = True, limit=None) -> DataFrame:
     """Metrics by chosen dimensions over a date range; optionally the first
-    ``limit`` rows per site by one metric (ties by dimension values)."""
+    ``limit`` rows per site by one metric (ties by dimension values), or by
+    the dimension values alone if no metric is given."""
     dims = list(dimensions)
     unknown = [d for d in dims if d not in DIMENSIONS]
     if unknown:
         raise ValueError(f"unknown dimensions {unknown}")
     span = resolve_span(events, preset, start, end, as_of)
     out = _metrics(events, span, dims)
-    if order_by_metric and limit:
-        metric = F.desc(order_by_metric) if desc else F.asc(order_by_metric)
-        w = Window.partitionBy("site").orderBy(metric, *[F.asc_nulls_last(d) for d in dims])
+    if limit:
+        order = [F.asc_nulls_last(d) for d in dims]
+        if order_by_metric:
+            order.insert(0, F.desc(order_by_metric) if desc else F.asc(order_by_metric))
+        w = Window.partitionBy("site").orderBy(*(order or ["site"]))
         out = out.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= limit).drop("_rank")
     return out.select("site", *dims, *METRICS)
 

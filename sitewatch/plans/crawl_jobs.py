@@ -100,6 +100,10 @@ def crawl_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.crawl_depth_profile(reachable_pages_uncapped(spark, data_dir))
 
 
+def crawl_depth_profile_capped(spark: SparkSession, data_dir: str, max_pages: int = R.DEFAULT_MAX_PAGES) -> DataFrame:
+    return R.crawl_depth_profile_capped(reachable_pages_uncapped(spark, data_dir), max_pages)
+
+
 def orphan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = _fetches(spark, data_dir)
     seeds = _seeds(spark, data_dir)

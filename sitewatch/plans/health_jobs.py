@@ -33,6 +33,10 @@ def compare_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return HL.compare_snapshots(audit_history(spark, data_dir))
 
 
+def compare_audit_dates(spark: SparkSession, data_dir: str, date_new=None, date_old=None) -> DataFrame:
+    return HL.compare_audit_dates(audit_history(spark, data_dir), date_new, date_old)
+
+
 def issue_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return HL.issue_distribution(read_stored_audits(spark, data_dir))
 

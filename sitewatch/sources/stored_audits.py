@@ -27,12 +27,9 @@ def read_stored_audits(stored: DataFrame) -> DataFrame:
         F.col("row_no").alias("crawl_order"),
         *AUDIT_COLUMNS,
     )
-    # The file name carries site and date, so partitioning the decision by it
-    # keeps each crawl's rows together and needs no driver-side file listing.
-    has_folder_copy = F.max(F.when(~F.col("is_root"), 1).otherwise(0)).over(
-        Window.partitionBy("file_name"))
-    kept = rows.withColumn("has_folder_copy", has_folder_copy).where(
-        ~F.col("is_root") | (F.col("has_folder_copy") == 0))
+    # One row per file in a site folder, found from the paths alone.
+    in_folder = rows.where(~F.col("is_root")).select(F.col("file_name").alias("folder_file")).distinct()
+    kept = rows.join(in_folder, F.col("is_root") & (F.col("file_name") == F.col("folder_file")), "left_anti")
     return kept.select("site", "report_date", "crawl_order", *AUDIT_COLUMNS)
 
 
