@@ -12,10 +12,12 @@ def _stars(edges: DataFrame) -> DataFrame:
     """One round: hang every node under the least node known to it.
 
     First larger neighbours move to the least neighbour, then smaller ones.
-    Only minima are gathered per node, never its neighbours.
+    Only minima are gathered per node, never its neighbours.  The first ones
+    are stored: joined straight from their aggregate, all links of a node
+    with very many neighbours would meet in one task.
     """
     both = edges.union(edges.select("b", "a"))
-    least = both.groupBy("a").agg(F.min("b").alias("m"))
+    least = stored(both.groupBy("a").agg(F.min("b").alias("m")), "component-minima")
     edges = (both.where("b > a").join(least, "a")
              .select(F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct())
     least = edges.groupBy("a").agg(F.min("b").alias("m"))

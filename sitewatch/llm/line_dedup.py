@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitewatch.llm.common import BLANKS, lower_ascii, without
+from sitewatch.llm.common import BLANKS, lower_ascii, stored, without
 
 MIN_CHARS = 40
 MIN_DOCS = 5
@@ -52,9 +52,11 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_docs: int
     row = [F.col(id_col).alias("__id"), F.xxhash64(text_col).alias("__text")]
     lines = (docs.select(*row, F.posexplode(_keys(F.col(text_col), min_chars)).alias("pos", "key"))
              .where("key is not null").select("__id", "__text", "pos", "key.a", "key.b"))
-    shared = (lines.groupBy("a", "b")
-              .agg(F.count_distinct("__id").alias("n"), F.max("__id").alias("keeper"))
-              .where(F.col("n") >= min_docs).select("a", "b", "keeper"))
+    # Stored, the few shared keys are a join side of known size: Spark sends
+    # them to all tasks, or splits the lines of a key that fills a partition.
+    shared = stored(lines.groupBy("a", "b")
+                    .agg(F.count_distinct("__id").alias("n"), F.max("__id").alias("keeper"))
+                    .where(F.col("n") >= min_docs).select("a", "b", "keeper"), "shared-lines")
     drops = (lines.join(shared, ["a", "b"])
              .where(~F.col("__id").eqNullSafe(F.col("keeper")))
              .groupBy("__id", "__text").agg(F.collect_set("pos").alias("__drop")))
