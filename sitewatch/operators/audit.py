@@ -113,6 +113,13 @@ def audit_issues(fetches: DataFrame) -> DataFrame:
             .distinct())
 
 
+def page_issues(fetches: DataFrame) -> DataFrame:
+    """Status and distinct issue labels of every stored response."""
+    sig = _with_signals(typed_fetches(fetches))
+    labels = F.array_sort(F.array_distinct(F.array_compact(_issues_array(sig))))
+    return sig.select(*PAGE_KEY, "status", labels.alias("issues")).distinct()
+
+
 def audit_rows(typed: DataFrame) -> DataFrame:
     """The 14 audit columns from typed responses (repeats not yet removed)."""
     sig = _with_signals(typed)

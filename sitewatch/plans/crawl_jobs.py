@@ -12,6 +12,7 @@ from sitewatch.operators import clusters as C
 from sitewatch.operators import crawl as R
 from sitewatch.operators import keywords as K
 from sitewatch.operators import links as L
+from sitewatch.operators import page_changes as PC
 from sitewatch.operators import sites as S
 from sitewatch.session import fresh_output_dir
 from sitewatch.sources import ingest, schemas, sinks, tables
@@ -62,6 +63,16 @@ def technical_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.technical_audit(_fetches(spark, data_dir))
 
 
+def audit_page_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that appeared, vanished or changed since the previous crawl."""
+    return PC.audit_page_changes(_fetches(spark, data_dir))
+
+
+def duplicate_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages that share their title or meta description with others."""
+    return PC.duplicate_metadata(_fetches(spark, data_dir))
+
+
 # -- links ----------------------------------------------------------------
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.operators import audit as A
+from sitewatch.operators import landing as LP
 from sitewatch.operators import traffic as TR
 from sitewatch.session import fresh_output_dir
-from sitewatch.sources import ingest, tables
+from sitewatch.sources import ingest, sinks, tables
 from sitewatch.sources.traffic_export import read_traffic_export as _read_export
 
 
@@ -69,6 +72,31 @@ def read_traffic_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_export(tables.analytics_export(spark, data_dir))
 
 
+def landing_pages(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+    """Sessions, first-time visitors and bounces per page on which visits begin."""
+    return LP.landing_pages(_events(spark, data_dir), start, end)
+
+
+def export_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Exported figures beside computed ones, per site, day and metric.
+
+    Export rows without a usable date belong to no day; they are written
+    unchanged to the folder ``undated`` of ``out_dir``.
+    """
+    export = tables.analytics_export(spark, data_dir)
+    out_dir = out_dir or fresh_output_dir(spark, "reconciliation")
+    LP.undated_export_rows(export).write.mode("overwrite").parquet(os.path.join(out_dir, "undated"))
+    return LP.export_reconciliation(export, _events(spark, data_dir))
+
+
+def export_traffic_report(spark: SparkSession, data_dir: str, dimensions=("date",), preset="last_28", start=None,
+                          end=None, as_of=None, order_by_metric=None, desc=True, limit=None,
+                          out_path: str | None = None) -> DataFrame:
+    """A traffic report, daily by default, as one CSV file per site."""
+    report = traffic_report(spark, data_dir, dimensions, preset, start, end, as_of, order_by_metric, desc, limit)
+    return sinks.export_site_csv(report, out_path or fresh_output_dir(spark, "traffic-csv"), list(dimensions))
+
+
 def traffic_event_ingest(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """One row per event written partitioned by site and UTC event date."""
     out_path = out_path or fresh_output_dir(spark, "events")
@@ -141,6 +169,17 @@ SELECT site, CAST(ts AS DATE) AS date, page_path AS pagePath,
 FROM rng GROUP BY ALL
 """
 
+LANDING_PAGES_SQL = f"""
+WITH {_SESSIONIZED_SQL},
+s AS (SELECT site, user_id, session_no, bool_or(is_user_first) AS is_new,
+             count(*) FILTER (WHERE event_type = 'view') AS views,
+             min({{'ts': ts, 'id': event_id, 'path': page_path}}) FILTER (WHERE event_type = 'view') AS landing
+      FROM sz GROUP BY ALL)
+SELECT site, landing.path AS landing_path, count(*) AS sessions, count(*) FILTER (WHERE is_new) AS new_visitors,
+       count(*) FILTER (WHERE views = 1) AS bounces, count(*) FILTER (WHERE views = 1) / count(*) AS bounce_rate
+FROM s WHERE views > 0 GROUP BY ALL
+"""
+
 _TOTALS_BODY = """
   SELECT site, count(DISTINCT (user_id, session_no)) AS sessions, count(DISTINCT user_id) AS totalUsers,
          count(*) FILTER (WHERE event_type = 'view') AS screenPageViews,
@@ -198,3 +237,23 @@ SELECT site, date AS raw_date,
        CAST(trunc(try_cast(trim(newUsers) AS DECIMAL(38,10))) AS BIGINT) AS newUsers
 FROM analytics_export
 """
+
+EXPORT_RECONCILIATION_SQL = f"""
+WITH {_SESSIONIZED_SQL},
+paths AS (SELECT site, CAST(ts AS DATE) AS date, page_path,
+                 count(DISTINCT (user_id, session_no)) AS sessions, count(DISTINCT user_id) AS totalUsers,
+                 count(*) FILTER (WHERE event_type = 'view') AS screenPageViews,
+                 count(DISTINCT user_id) FILTER (WHERE is_user_first) AS newUsers
+          FROM sz GROUP BY ALL),
+typed AS ({READ_TRAFFIC_EXPORT_SQL}),
+c AS (SELECT site, date, unnest(['sessions', 'totalUsers', 'screenPageViews', 'newUsers']) AS metric,
+             unnest([sum(sessions), sum(totalUsers), sum(screenPageViews), sum(newUsers)]) AS computed
+      FROM paths GROUP BY site, date),
+e AS (SELECT site, date, unnest(['sessions', 'totalUsers', 'screenPageViews', 'newUsers']) AS metric,
+             unnest([sum(sessions), sum(totalUsers), sum(screenPageViews), sum(newUsers)]) AS exported
+      FROM typed WHERE date IS NOT NULL GROUP BY site, date)
+SELECT coalesce(c.site, e.site) AS site, coalesce(c.date, e.date) AS date, coalesce(c.metric, e.metric) AS metric,
+       CAST(exported AS BIGINT) AS exported, CAST(computed AS BIGINT) AS computed,
+       CAST(exported - computed AS BIGINT) AS difference
+FROM c FULL JOIN e ON c.site IS NOT DISTINCT FROM e.site AND c.date = e.date AND c.metric = e.metric
+"""

@@ -108,6 +108,25 @@ def export_audit_csv(audit: DataFrame, out_path: str) -> DataFrame:
             .select(*CRAWL_KEY, "crawl_order", *AUDIT_COLUMNS))
 
 
+def export_site_csv(report: DataFrame, out_path: str, order: list[str]) -> DataFrame:
+    """Write one CSV file with a header per site, rows sorted by ``order``.
+
+    Fields holding a comma, quote or newline are quoted with doubled quotes;
+    null and empty text are empty fields.  Returns the rows read back from
+    the files, where an empty field is null.
+    """
+    # A report has few rows per site, so each site is one task's file.
+    (report.repartition("site").sortWithinPartitions("site", *order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("header", True).option("quote", '"').option("escape", '"').option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .partitionBy("site").csv(out_path))
+    return (report.sparkSession.read.schema(report.schema).option("basePath", out_path)
+            .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .csv(out_path).select(*report.columns))
+
+
 def read_exported_audit(spark, path: str) -> DataFrame:
     """Read exported audit CSV files back into typed rows with their line
     number within the file (1 = first data line).

@@ -164,10 +164,10 @@ def daily_traffic_stream(spark: SparkSession, source: str, table: str, checkpoin
     once.
     """
     events = _file_stream(spark, source, schemas.TRAFFIC_EVENTS, max_files_per_trigger)
-    # Events arrive in received_at order; the watermark on it tells each
-    # visitor which days are final.  A repeated delivery arriving more than
-    # an hour after the first one is dropped as late, which is what it is.
-    prepared = events.withWatermark("received_at", "1 hour").select(
+    # The watermark on the arrival time tells each visitor which days are
+    # final.  Files may be picked up out of order, for example after a bulk
+    # copy, so it stays three days behind the newest arrival.
+    prepared = events.withWatermark("received_at", "3 days").select(
         "site", "user_id", "event_id", "received_at",
         F.unix_micros("ts").alias("ts_micros"),
         (F.col("event_type") == "view").cast("long").alias("is_view"))
