@@ -1,17 +1,21 @@
 """The corpus operators over a folder of tables.
 
 Each function takes the session and the folder that holds ``documents``,
-``labels`` and ``embeddings``, and returns one row per document or vector.
+``labels``, ``embeddings`` and ``pages``, and returns one row per document,
+vector or page.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitewatch.llm import backoff_model, jaccard_join, language_id, line_dedup, mixing, piece_tokens
-from sitewatch.llm import quality_classifier, quality_rules, repeated_passages, vector_search
+from sitewatch.llm import quality_classifier, quality_rules, repeated_passages, vector_search, web_archive
 from sitewatch.llm.common import read
+from sitewatch.session import checkpoint_dir
 
 ACCEPT = 0.7
 
@@ -93,3 +97,11 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule figures, perplexity bounds and the verdict on every document."""
     return quality_rules.filter_quality(read(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as it reads back from an archive written for this run."""
+    path = f"{checkpoint_dir(spark).rstrip('/')}/web-archive-{uuid.uuid4().hex}"
+    web_archive.write_archive(read(spark, data_dir, "pages"), path)
+    return web_archive.read_archive(spark, path).select(
+        F.col("page_id").cast("long"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long"))
