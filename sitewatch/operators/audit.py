@@ -114,9 +114,12 @@ def audit_issues(fetches: DataFrame) -> DataFrame:
 
 
 def page_issues(fetches: DataFrame) -> DataFrame:
-    """Status and distinct issue labels of every stored response."""
+    """Status and distinct issue labels of every stored response.
+
+    A failed fetch without an error text has no label.
+    """
     sig = _with_signals(typed_fetches(fetches))
-    labels = F.array_sort(F.array_distinct(F.array_compact(_issues_array(sig))))
+    labels = F.array_sort(F.array_distinct(F.filter(_issues_array(sig), lambda x: x != "")))
     return sig.select(*PAGE_KEY, "status", labels.alias("issues")).distinct()
 
 

@@ -24,7 +24,7 @@ import uuid
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitewatch.operators.audit import CRAWL_KEY, PAGE_KEY, fetch_status, not_fetched_audit
+from sitewatch.operators.audit import CRAWL_KEY, PAGE_KEY, fetch_status, not_fetched_audit, technical_audit
 from sitewatch.operators.links import internal_links, page_links
 from sitewatch.session import checkpoint_dir
 from sitewatch.sources.schemas import AUDIT_COLUMNS
@@ -204,14 +204,16 @@ def orphan_pages(fetches: DataFrame, crawl_seeds: DataFrame, visits: DataFrame,
             .select(*PAGE_KEY, F.coalesce("inbound_links", F.lit(0)).cast("long").alias("inbound_links")))
 
 
-def crawl_audit(visits: DataFrame, audit: DataFrame) -> DataFrame:
+def crawl_audit(visits: DataFrame, fetches: DataFrame) -> DataFrame:
     """Technical audit rows of the visited URLs, in visit order.
 
-    A visited URL without a stored response gets an ``ERROR`` row with the
-    text ``not fetched``.
+    Only the stored responses of visited URLs are audited.  A visited URL
+    without a stored response gets an ``ERROR`` row with the text ``not
+    fetched``.
     """
-    keyed = visits.select(*CRAWL_KEY, "crawl_order", "url")
-    found = keyed.join(audit, PAGE_KEY, "inner")
-    missing = not_fetched_audit(keyed.join(audit.select(*PAGE_KEY), PAGE_KEY, "left_anti"))
     cols = [*CRAWL_KEY, "crawl_order", *AUDIT_COLUMNS]
-    return found.select(*cols).unionByName(missing.select(*cols))
+    stored = F.col("status") != "not fetched"
+    keyed = visits.select(*CRAWL_KEY, "crawl_order", "url")
+    audit = technical_audit(fetches.join(visits.where(stored).select(*PAGE_KEY), PAGE_KEY, "left_semi"))
+    missing = not_fetched_audit(visits.where(~stored).select(*keyed.columns))
+    return keyed.join(audit, PAGE_KEY).select(*cols).unionByName(missing.select(*cols))

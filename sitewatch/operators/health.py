@@ -38,7 +38,7 @@ def snapshots(audit: DataFrame) -> DataFrame:
     # NaN compares greater than any number in Spark; a NaN time counts as
     # missing, never as slow.
     seconds = F.when(~F.isnan("load_time_s"), F.col("load_time_s"))
-    load = seconds.cast("decimal(20,2)")
+    load = seconds.cast("decimal(28,10)")
     agg = (audit.groupBy(*CRAWL_KEY)
            .agg(F.count(F.lit(1)).alias("total_pages"),
                 F.count_if(has_issues()).alias("pages_with_issues"),

@@ -149,12 +149,14 @@ def sessions_in_span(events: DataFrame, span) -> DataFrame:
             .withColumn("is_user_first", F.coalesce("is_user_first", F.lit(False))))
 
 
-def _metrics(events: DataFrame, span, dims: list[str]) -> DataFrame:
-    """Metrics per (site, *dims) over events in the span."""
-    rows = sessions_in_span(events, span)
-    cols = {"date": utc_date(F.col("ts")), "pagePath": F.col("page_path"), "device": F.col("device")}
+def session_metrics(rows: DataFrame, dims: list[str]) -> DataFrame:
+    """Metrics per (site, *dims) over sessionized events.
+
+    A dimension is a report dimension or a column of ``rows``.
+    """
+    cols = {"date": utc_date(F.col("ts")), "pagePath": F.col("page_path")}
     rows = rows.select("site", "user_id", "session_no", "is_user_first", "event_type",
-                       *[cols[d].alias(d) for d in dims])
+                       *[cols.get(d, F.col(d)).alias(d) for d in dims])
     per_user = (rows.groupBy("site", "user_id", *dims)
                 .agg(F.count_if(F.col("event_type") == "view").alias("views"),
                      F.count_distinct("session_no").alias("user_sessions"),
@@ -166,6 +168,11 @@ def _metrics(events: DataFrame, span, dims: list[str]) -> DataFrame:
                  F.sum("first").cast("long").alias("newUsers")))
 
 
+def _metrics(events: DataFrame, span, dims: list[str]) -> DataFrame:
+    """Metrics per (site, *dims) over events in the span."""
+    return session_metrics(sessions_in_span(events, span), dims)
+
+
 def traffic_report(events: DataFrame, dimensions=("date", "pagePath"), preset="last_28",
                    start=None, end=None, as_of=None, order_by_metric=None,
                    desc: bool = True, limit=None) -> DataFrame:
@@ -224,7 +231,11 @@ def top_pages(events: DataFrame, preset="last_28", start=None, end=None, as_of=N
               limit: int = 25) -> DataFrame:
     """Each site's paths with most page views (ties: path ascending, null last)."""
     span = resolve_span(events, preset, start, end, as_of)
-    per_path = _metrics(events, span, ["pagePath"])
+    return rank_pages(_metrics(events, span, ["pagePath"]), limit)
+
+
+def rank_pages(per_path: DataFrame, limit: int = 25) -> DataFrame:
+    """The first paths of each site by page views."""
     w = Window.partitionBy("site").orderBy(F.desc("screenPageViews"), F.asc_nulls_last("pagePath"))
     return (per_path.withColumn("rank", F.row_number().over(w).cast("int"))
             .where(F.col("rank") <= limit)
@@ -233,31 +244,40 @@ def top_pages(events: DataFrame, preset="last_28", start=None, end=None, as_of=N
                     F.col("sessions").alias("Sessions"), F.col("totalUsers").alias("Users")))
 
 
+def with_previous(span):
+    """The span and the equally long one just before it, as one span."""
+    return span and (span[0] - (span[1] - span[0]) - dt.timedelta(days=1), span[1])
+
+
+def period_totals(rows: DataFrame, registry: DataFrame, span) -> DataFrame:
+    """(site, current, previous): metrics of the span and of the time before it.
+
+    ``rows`` are the sessionized events of both.  A session that runs over
+    the border counts in both periods.  Sites without events have zeros.
+    """
+    current = F.lit(False) if span is None else F.col("ts") >= F.lit(
+        dt.datetime.combine(span[0], dt.time(), tzinfo=dt.timezone.utc))
+    totals = session_metrics(rows.withColumn("is_current", current), ["is_current"])
+    sides = {"current": F.col("is_current"), "previous": ~F.col("is_current")}
+    totals = totals.groupBy("site").agg(*[F.max(F.when(on, F.col(m))).alias(f"{side}_{m}")
+                                          for side, on in sides.items() for m in METRICS])
+    sites = registry.select(F.lower("domain").alias("site")).distinct()
+    return sites.join(totals, "site", "left").select("site", *[
+        F.struct(*[F.coalesce(f"{side}_{m}", F.lit(0)).cast("long").alias(m) for m in METRICS]).alias(side)
+        for side in sides])
+
+
 def compare_periods(events: DataFrame, registry: DataFrame, preset="last_28", start=None,
                     end=None, as_of=None) -> DataFrame:
     """Totals of the range against the equally long period just before it,
     one row per registered site and metric; delta is null when the earlier
-    value is 0."""
+    value is 0.  Both periods are sessionized in one pass."""
     span = resolve_span(events, preset, start, end, as_of)
-    sites = registry.select(F.lower("domain").alias("site")).distinct()
-    if span is None:
-        cur = prev = None
-    else:
-        days = (span[1] - span[0]).days + 1
-        prev_end = span[0] - dt.timedelta(days=1)
-        cur, prev = span, (prev_end - dt.timedelta(days=days - 1), prev_end)
-
-    def totals(s, tag):
-        t = _metrics(events, s, [])
-        return sites.join(t, "site", "left").select(
-            "site", F.explode(F.array(*[
-                F.struct(F.lit(m).alias("metric"), F.coalesce(m, F.lit(0)).cast("long").alias(tag))
-                for m in METRICS])).alias("m")).select("site", "m.metric", f"m.{tag}")
-
-    joined = totals(cur, "current").join(totals(prev, "previous"), ["site", "metric"], "inner")
-    return joined.select(
-        "site", "metric", "current", "previous",
-        F.when(F.col("previous") != 0, F.col("current") - F.col("previous")).alias("delta"))
+    totals = period_totals(sessions_in_span(events, with_previous(span)), registry, span)
+    return totals.select("site", F.inline(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(f"current.{m}").alias("current"), F.col(f"previous.{m}").alias("previous"))
+        for m in METRICS]))).withColumn("delta", F.when(
+            F.col("previous") != 0, F.col("current") - F.col("previous")))
 
 
 def unpivot_metrics(daily: DataFrame, metrics=("sessions", "totalUsers", "screenPageViews")) -> DataFrame:

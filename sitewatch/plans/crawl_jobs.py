@@ -11,9 +11,11 @@ from sitewatch.operators import audit as A
 from sitewatch.operators import clusters as C
 from sitewatch.operators import crawl as R
 from sitewatch.operators import keywords as K
+from sitewatch.operators import link_rank as LR
 from sitewatch.operators import links as L
 from sitewatch.operators import page_changes as PC
 from sitewatch.operators import sites as S
+from sitewatch.operators import tracked_keywords as TK
 from sitewatch.session import fresh_output_dir
 from sitewatch.sources import ingest, schemas, sinks, tables
 
@@ -95,6 +97,11 @@ def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.broken_links(_fetches(spark, data_dir))
 
 
+def internal_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly the internal links of each crawl support each page."""
+    return LR.internal_link_rank(_fetches(spark, data_dir))
+
+
 # -- reach --------------------------------------------------------------------
 
 def reachable_pages(spark: SparkSession, data_dir: str, max_pages: int = R.DEFAULT_MAX_PAGES) -> DataFrame:
@@ -128,14 +135,20 @@ def crawl_audit_rows(spark: SparkSession, data_dir: str,
     """Audit rows of each registered crawl in visit order (not written)."""
     fetches = _fetches(spark, data_dir)
     visits = R.reachable_pages(fetches, _seeds(spark, data_dir), max_pages)
-    return R.crawl_audit(visits, A.technical_audit(fetches))
+    return R.crawl_audit(visits, fetches)
 
 
 def site_crawl_audit(spark: SparkSession, data_dir: str, max_pages: int = R.DEFAULT_MAX_PAGES,
                      out_path: str | None = None) -> DataFrame:
-    """Crawl audit written per site and day; returns the written rows."""
+    """Crawl audit written per site and day; returns the written rows.
+
+    Crawls of unregistered sites are listed beside it, in ``<out_path>-rejects``.
+    """
     out_path = out_path or fresh_output_dir(spark, "audit")
-    sinks.write_report(crawl_audit_rows(spark, data_dir, max_pages), out_path)
+    fetches = _fetches(spark, data_dir)
+    sinks.write_report(S.unknown_site_rejects(fetches, tables.site_registry(spark, data_dir)),
+                       out_path.rstrip("/") + "-rejects", S.crawls(fetches))
+    sinks.write_report(crawl_audit_rows(spark, data_dir, max_pages), out_path, _seeds(spark, data_dir))
     return sinks.read_report(spark, out_path, schemas.AUDIT_REPORT)
 
 
@@ -195,7 +208,8 @@ def keyword_report(spark: SparkSession, data_dir: str, max_pages: int = R.DEFAUL
                    max_keyword_pages: int = 30, out_path: str | None = None) -> DataFrame:
     """Keyword report written per site and day; returns the written rows."""
     out_path = out_path or fresh_output_dir(spark, "keywords")
-    sinks.write_report(keyword_report_rows(spark, data_dir, max_pages, max_keyword_pages), out_path)
+    sinks.write_report(keyword_report_rows(spark, data_dir, max_pages, max_keyword_pages), out_path,
+                       _seeds(spark, data_dir))
     return sinks.read_report(spark, out_path, schemas.KEYWORD_REPORT)
 
 
@@ -218,10 +232,15 @@ def top_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Cluster report written per site and day; returns the written rows."""
     out_path = out_path or fresh_output_dir(spark, "clusters")
-    sinks.write_report(C.cluster_report(keyword_clusters(spark, data_dir)), out_path)
+    sinks.write_report(C.cluster_report(keyword_clusters(spark, data_dir)), out_path, _seeds(spark, data_dir))
     return sinks.read_report(spark, out_path, schemas.CLUSTER_REPORT)
 
 
+def tracked_keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages of each crawl that use each of the site's tracked keywords."""
+    return TK.tracked_keyword_coverage(_fetches(spark, data_dir), _seeds(spark, data_dir))
+
+
 # Reference SQL (DuckDB) for the registry queries.
 
 ATTACH_SITE_SQL = r"""

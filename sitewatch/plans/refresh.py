@@ -11,17 +11,19 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitewatch.operators import audit as A
 from sitewatch.operators import clusters as C
 from sitewatch.operators import crawl as R
 from sitewatch.operators import health as HL
 from sitewatch.operators import keywords as K
 from sitewatch.operators import sites as S
-from sitewatch.session import fresh_output_dir
+from sitewatch.operators import traffic as TR
+from sitewatch.plans import click_jobs
+from sitewatch.session import checkpoint_dir, fresh_output_dir
 from sitewatch.sources import schemas, sinks, tables
 
 CRAWL_KEY = ["site", "report_date"]
@@ -57,20 +59,20 @@ def refresh_reports(spark: SparkSession, data_dir: str, out_dir: str,
     paths = {name: os.path.join(out_dir, name) for name in ("audit", "keywords", "clusters", "rejects")}
 
     rejects = S.unknown_site_rejects(fetches, registry)
-    sinks.write_report(rejects, paths["rejects"])
+    sinks.write_report(rejects, paths["rejects"], S.crawls(fetches))
 
     visits = R.reachable_pages(fetches, seeds, max_pages)
-    sinks.write_report(R.crawl_audit(visits, A.technical_audit(fetches)), paths["audit"])
+    sinks.write_report(R.crawl_audit(visits, fetches), paths["audit"], seeds)
     audit = sinks.read_report(spark, paths["audit"], schemas.AUDIT_REPORT).join(seeds.select(*CRAWL_KEY), CRAWL_KEY, "left_semi")
 
     sample = K.keyword_page_sample(audit, max_keyword_pages)
-    sinks.write_report(K.keyword_report(fetches, sample), paths["keywords"])
-    # Only pages of this run's sample: the folder also holds other crawls.
+    sinks.write_report(K.keyword_report(fetches, sample), paths["keywords"], seeds)
+    # The folder also holds crawls that were not run now.
     keywords = (sinks.read_report(spark, paths["keywords"], schemas.KEYWORD_REPORT)
-                .join(sample.select(*CRAWL_KEY, "url"), [*CRAWL_KEY, "url"], "left_semi"))
+                .join(seeds.select(*CRAWL_KEY), CRAWL_KEY, "left_semi"))
 
     clusters = C.cluster_report(C.keyword_clusters(C.keyword_candidates(keywords, seeds)))
-    sinks.write_report(clusters, paths["clusters"])
+    sinks.write_report(clusters, paths["clusters"], seeds)
 
     return {
         "audit": audit.select(*R.AUDIT_REPORT_COLUMNS),
@@ -115,7 +117,7 @@ def crawl_audit_table(spark: SparkSession, data_dir: str, out_dir: str,
     seeds = S.attach_site(fetches, tables.site_registry(spark, data_dir))
     path = os.path.join(out_dir, "audit")
     visits = R.reachable_pages(fetches, seeds, max_pages)
-    sinks.write_report(R.crawl_audit(visits, A.technical_audit(fetches)), path)
+    sinks.write_report(R.crawl_audit(visits, fetches), path, seeds)
     return sinks.read_report(spark, path, schemas.AUDIT_REPORT)
 
 
@@ -126,3 +128,45 @@ def site_health_board(spark: SparkSession, data_dir: str, out_dir: str | None =
     snaps = sinks.merge_by_key(spark, HL.snapshots(audit), os.path.join(out_dir, "snapshots"),
                                CRAWL_KEY, ["site"], "snapshot-merge")
     return HL.health_board(snaps, audit)
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the tables behind a dashboard; returns each site's headline figures.
+
+    Writes ``snapshots``, ``daily_traffic``, ``top_pages`` and ``click_trend``
+    under ``out_dir``, each replaced as a whole but the snapshots, which are
+    merged.  Traffic covers the 28 days that end on ``as_of`` (by default the
+    day of the newest event), clicks the last 14.  The events of these days
+    and of the 28 before them are sessionized once for all figures.
+    """
+    out_dir = out_dir or fresh_output_dir(spark, "dashboard")
+    events, registry = tables.traffic_events(spark, data_dir), tables.site_registry(spark, data_dir)
+    day = as_of if as_of is not None else TR.newest_event_date(events)
+    span = None if day is None else TR.resolve_span(events, as_of=day)
+
+    def written(df: DataFrame, name: str) -> DataFrame:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(os.path.join(out_dir, name))
+        return spark.read.schema(df.schema).parquet(os.path.join(out_dir, name))
+
+    sessions = TR.sessions_in_span(events, TR.with_previous(span))
+    path = os.path.join(checkpoint_dir(spark), f"dashboard-sessions-{uuid.uuid4().hex}")
+    sessions.write.parquet(path)
+    sessions = spark.read.schema(sessions.schema).parquet(path)
+    current = sessions.where(F.lit(False) if span is None else TR.in_span(*span))
+    written(TR.session_metrics(current, ["date"]).select("site", "date", *TR.METRICS), "daily_traffic")
+    written(TR.rank_pages(TR.session_metrics(current, ["pagePath"])), "top_pages")
+    log = click_jobs.click_log_window(spark, data_dir, 14, None if span is None else span[1])
+    written(click_jobs.CK.click_trend(log), "click_trend")
+    snapshots = snapshot_upsert(spark, data_dir, os.path.join(out_dir, "snapshots"), out_dir)
+
+    end = F.lit(None if span is None else span[1]).cast("date")
+    newest = (snapshots.where(F.col("report_date") <= end).groupBy(F.lower("site").alias("site"))
+              .agg(F.max(F.struct("report_date", "health_score", "broken_pages")).alias("audit")))
+    clicks = log.groupBy(F.lower("site").alias("site")).agg(F.sum("clicks").alias("clicks"))
+    before = F.col("previous.sessions")
+    return (TR.period_totals(sessions, registry, span).join(newest, "site", "left").join(clicks, "site", "left")
+            .select("site", end.alias("as_of"), F.col("audit.report_date").alias("audit_date"),
+                    F.col("audit.health_score").alias("health_score"), F.col("audit.broken_pages").alias("broken_pages"),
+                    *[F.col(f"current.{m}").alias(m) for m in TR.METRICS],
+                    F.when(before != 0, F.col("current.sessions") - before).alias("d_sessions"),
+                    F.coalesce("clicks", F.lit(0)).cast("long").alias("clicks")))

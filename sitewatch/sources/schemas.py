@@ -81,6 +81,16 @@ STORED_AUDITS = T.StructType(
     + AUDIT_FIELDS
 )
 
+KEYWORD_FIELDS = [T.StructField(name, T.StringType())
+                  for name in ("url", "title", "h1", "h2s", "top_words", "top_bigrams")]
+KEYWORD_FIELDS.append(T.StructField("word_count", T.IntegerType()))
+KEYWORD_COLUMNS = [f.name for f in KEYWORD_FIELDS]
+
+STORED_KEYWORDS = T.StructType(
+    [T.StructField("file_path", T.StringType()), T.StructField("row_no", T.IntegerType())]
+    + KEYWORD_FIELDS
+)
+
 # Columns the audit explorer shows (title, description, canonical and
 # noindex are left out).
 AUDIT_DISPLAY_COLUMNS = [
@@ -108,22 +118,14 @@ TABLES = {
     "search_results": SEARCH_RESULTS,
     "analytics_export": ANALYTICS_EXPORT,
     "stored_audits": STORED_AUDITS,
+    "stored_keywords": STORED_KEYWORDS,
 }
 
 _CRAWL_FIELDS = [T.StructField("site", T.StringType()), T.StructField("report_date", T.DateType())]
 
 AUDIT_REPORT = T.StructType(_CRAWL_FIELDS + [T.StructField("crawl_order", T.IntegerType())] + AUDIT_FIELDS)
 
-KEYWORD_REPORT = T.StructType(_CRAWL_FIELDS + [
-    T.StructField("crawl_order", T.IntegerType()),
-    T.StructField("url", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("h1", T.StringType()),
-    T.StructField("h2s", T.StringType()),
-    T.StructField("top_words", T.StringType()),
-    T.StructField("top_bigrams", T.StringType()),
-    T.StructField("word_count", T.IntegerType()),
-])
+KEYWORD_REPORT = T.StructType(_CRAWL_FIELDS + [T.StructField("crawl_order", T.IntegerType())] + KEYWORD_FIELDS)
 
 CLUSTER_REPORT = T.StructType(_CRAWL_FIELDS + [
     T.StructField("rank", T.IntegerType()),

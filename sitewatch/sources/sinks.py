@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
@@ -15,13 +16,40 @@ from sitewatch.sources.schemas import AUDIT_COLUMNS
 CRAWL_KEY = ["site", "report_date"]
 
 
-def write_report(report: DataFrame, path: str) -> None:
+def _part_files(spark, path: str) -> DataFrame | None:
+    """(path, partition columns) of the data files under ``path``; None if it
+    does not exist.  Only the listing is read."""
+    try:
+        return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).drop(
+            "modificationTime", "length", "content")
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def write_report(report: DataFrame, path: str, crawls: DataFrame | None = None) -> None:
     """Write a per-crawl report partitioned by (site, report_date).
 
     A rerun replaces only the crawls it holds; a crawl without rows writes
-    nothing.
+    nothing.  ``crawls`` names the crawls that were run: of those without any
+    row now, the rows of earlier runs are replaced by an empty partition.
     """
+    spark = report.sparkSession
+    files = None if crawls is None else _part_files(spark, path)
+    if files is None or not set(CRAWL_KEY) <= set(files.columns):
+        write_partitions(report, path, CRAWL_KEY)
+        return
+    run = crawls.select(F.col("site").alias("s"), F.col("report_date").alias("d")).distinct()
+    before = [tuple(r) for r in files.join(run, (F.col("site").cast("string") == F.col("s"))
+                                           & (F.col("report_date").cast("date") == F.col("d")), "left_semi")
+              .select("path").collect()]
     write_partitions(report, path, CRAWL_KEY)
+    # Every partition that was written has new files only.
+    left = _part_files(spark, path).join(spark.createDataFrame(before, "path string"), "path", "left_semi")
+    empty = spark.createDataFrame([], report.drop(*CRAWL_KEY).schema)
+    for row in left.select(F.regexp_replace("path", "/[^/]*$", "").alias("folder")).distinct().collect():
+        empty.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(row["folder"])
 
 
 def read_report(spark, path: str, schema=None) -> DataFrame:
@@ -57,9 +85,9 @@ def merge_by_key(spark, updates: DataFrame, path: str, keys: list[str],
     staged in the checkpoint folder before it overwrites those partitions.
     Replaying the same updates gives the same table.
     """
-    import uuid
-
-    updates = updates.dropDuplicates(keys)
+    scratch = os.path.join(checkpoint_dir(spark), f"{scratch_name}-{uuid.uuid4().hex}")
+    updates.dropDuplicates(keys).write.parquet(os.path.join(scratch, "updates"))
+    updates = spark.read.schema(updates.schema).parquet(os.path.join(scratch, "updates"))
     touched = updates.select(*partition_cols).distinct()
     current = read_if_present(spark, path)
     if current is not None:
@@ -68,7 +96,7 @@ def merge_by_key(spark, updates: DataFrame, path: str, keys: list[str],
         merged = kept.unionByName(updates.select(*current.columns))
     else:
         merged = updates
-    staged_path = os.path.join(checkpoint_dir(spark), f"{scratch_name}-{uuid.uuid4().hex}")
+    staged_path = os.path.join(scratch, "merged")
     merged.write.parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     write_partitions(staged, path, partition_cols)
@@ -112,19 +140,27 @@ def export_site_csv(report: DataFrame, out_path: str, order: list[str]) -> DataF
     """Write one CSV file with a header per site, rows sorted by ``order``.
 
     Fields holding a comma, quote or newline are quoted with doubled quotes;
-    null and empty text are empty fields.  Returns the rows read back from
-    the files, where an empty field is null.
+    null and empty text are empty fields.  Returns the rows of this export,
+    read back from its files, where an empty field is null.  Files of other
+    sites stay as they are.
     """
+    spark = report.sparkSession
+    files = _part_files(spark, out_path)
+    before = set() if files is None else {r["path"] for r in files.select("path").collect()}
     # A report has few rows per site, so each site is one task's file.
     (report.repartition("site").sortWithinPartitions("site", *order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("header", True).option("quote", '"').option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .partitionBy("site").csv(out_path))
-    return (report.sparkSession.read.schema(report.schema).option("basePath", out_path)
+    files = _part_files(spark, out_path)
+    written = [] if files is None else sorted({r["path"] for r in files.select("path").collect()} - before)
+    if not written:
+        return spark.createDataFrame([], report.schema)
+    return (spark.read.schema(report.schema).option("basePath", out_path)
             .option("header", True).option("quote", '"').option("escape", '"').option("multiLine", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .csv(out_path).select(*report.columns))
+            .csv(written).select(*report.columns))
 
 
 def read_exported_audit(spark, path: str) -> DataFrame:

@@ -88,3 +88,7 @@ def analytics_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_audits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stored_audits")
+
+
+def stored_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "stored_keywords")
