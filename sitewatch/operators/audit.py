@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from sitewatch.functions import html as H
 from sitewatch.functions.rules import issue_labels
 from sitewatch.functions.text import SEP
+from sitewatch.sources.deliveries import first_deliveries
 
 CRAWL_KEY = ["site", "report_date"]
 PAGE_KEY = ["site", "report_date", "url"]
@@ -53,7 +54,7 @@ def typed_fetches(fetches: DataFrame) -> DataFrame:
 
 def scan_fetches(fetches: DataFrame) -> DataFrame:
     """One typed row per (site, report_date, url); copies count once."""
-    return typed_fetches(fetches).distinct()
+    return typed_fetches(first_deliveries(fetches, PAGE_KEY))
 
 
 def fetch_status(fetches: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sitewatch.functions import html as H
 from sitewatch.functions.text import SEP
 from sitewatch.operators.audit import CRAWL_KEY, PAGE_KEY, typed_fetches
+from sitewatch.sources.deliveries import first_deliveries
 
 # Stop words that can match a token (tokens have three letters or more).
 STOP_WORDS = (
@@ -39,9 +40,8 @@ def _ok_pages(fetches: DataFrame) -> DataFrame:
 
 def page_text(fetches: DataFrame) -> DataFrame:
     """Plain lower-case text of every status-200 page."""
-    return (_ok_pages(fetches)
-            .select(*PAGE_KEY, H.plain_text(F.col("body")).alias("text"))
-            .distinct())
+    return (_ok_pages(first_deliveries(fetches, PAGE_KEY))
+            .select(*PAGE_KEY, H.plain_text(F.col("body")).alias("text")))
 
 
 def page_headings(fetches: DataFrame) -> DataFrame:
@@ -61,9 +61,8 @@ def _tokens(pages: DataFrame) -> DataFrame:
 
 def page_tokens(fetches: DataFrame) -> DataFrame:
     """Ordered tokens and word count (stop words included) per page."""
-    return (_tokens(_ok_pages(fetches))
-            .select(*PAGE_KEY, "tokens", F.size("tokens").cast("int").alias("word_count"))
-            .distinct())
+    return (_tokens(_ok_pages(first_deliveries(fetches, PAGE_KEY)))
+            .select(*PAGE_KEY, "tokens", F.size("tokens").cast("int").alias("word_count")))
 
 
 def _token_rows(pages: DataFrame) -> DataFrame:

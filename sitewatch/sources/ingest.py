@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitewatch.functions.text import utc_date
 from sitewatch.sources import schemas
+from sitewatch.sources.deliveries import first_deliveries
 from sitewatch.sources.tables import check_schema
 
 
@@ -39,8 +40,7 @@ def fetch_ingest(fetches: DataFrame, out_path: str) -> DataFrame:
     """
     check_schema(fetches, schemas.PAGE_FETCHES, "page_fetches")
     declared = fetches.select(*[f.name for f in schemas.PAGE_FETCHES.fields])
-    distinct = declared.distinct()
-    write_partitions(distinct, out_path, ["site", "report_date"])
+    write_partitions(first_deliveries(declared, ["site", "report_date", "url"]), out_path, ["site", "report_date"])
     written = (fetches.sparkSession.read.parquet(out_path)
                .join(declared.select("site", "report_date").distinct(), ["site", "report_date"], "left_semi")
                .groupBy("site", "report_date")
