@@ -20,8 +20,8 @@ BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 1024
 FIT_VECTORS = 4096
 CHUNK = 512
-# Components below this size keep every product sum exact in a double.
-LARGEST = 1 << 20
+# Scores of vectors with larger components might not fit a long.
+LARGEST = 1 << 28
 
 
 def _matrix(rows: pd.Series) -> np.ndarray:
@@ -44,7 +44,9 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, ve
     head = max(1, vectors.shape[1] // 4)
     q, floors = queries @ turn, floors.astype(float).copy()
     q_length, q_rest = np.linalg.norm(q, axis=1), np.linalg.norm(q[:, head:], axis=1)
-    found = [[np.zeros(0, int)] * 2 + [np.zeros(0)]]
+    found = [[np.zeros(0, int)] * 3]
+    # Bounds are doubles; scores are summed as integers and so are exact.
+    whole_queries, whole_vectors = queries.astype(np.int64), vectors.astype(np.int64)
     best = np.full((len(q), k), -np.inf)
     for start in range(0, len(order), CHUNK):
         at = order[start:start + CHUNK]
@@ -56,8 +58,8 @@ def block_top(queries: np.ndarray, query_ids: np.ndarray, floors: np.ndarray, ve
         bound = q[live, :head] @ v[:, :head].T + np.outer(q_rest[live], np.linalg.norm(v[:, head:], axis=1))
         i, j = np.nonzero(bound + slack[live, None] >= floors[live, None])
         i = live[i]
-        score = np.einsum("ij,ij->i", queries[i], vectors[at[j]])
-        ok = (score >= floors[i]) & (query_ids[i] != ids[at[j]])
+        score = np.einsum("ij,ij->i", whole_queries[i], whole_vectors[at[j]])
+        ok = (score + slack[i] >= floors[i]) & (query_ids[i] != ids[at[j]])
         i, j, score = i[ok], j[ok], score[ok]
         found.append([i, at[j], score])
         # The k best so far raise the floor for the shorter vectors.
@@ -81,7 +83,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 10, id_col
     but the rows of its own id; ties go to the smaller id.
 
     * Vectors that are null, empty or without an id, or hold null, NaN,
-      infinite or extremely large components (2^20 after scaling), take no
+      infinite or extremely large components (2^28 after scaling), take no
       part.
     * A query with fewer than ``k`` others returns them all.
     """
@@ -132,7 +134,7 @@ def _search(rows: DataFrame, n: int, n_queries: int, k: int) -> DataFrame:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         ids, query_ids = v["id"].to_numpy(), q["id"].to_numpy()
         i, j, score = block_top(_matrix(q["v"]), query_ids, q["floor"].to_numpy(), _matrix(v["v"]), ids, turn, k)
-        return pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[j], "score": score.astype(np.int64)})
+        return pd.DataFrame({"query_id": query_ids[i], "vec_id": ids[j], "score": score})
 
     return (queries.groupBy("qb", "vb").cogroup(blocks.groupBy("qb", "vb"))
             .applyInPandas(search, "query_id long, vec_id long, score long"))
