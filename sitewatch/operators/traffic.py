@@ -209,24 +209,6 @@ def traffic_totals(events: DataFrame, registry: DataFrame, preset="last_28", sta
             .select("site", *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in METRICS]))
 
 
-def approx_traffic_totals(events: DataFrame, registry: DataFrame, preset="last_28", start=None,
-                          end=None, as_of=None, rsd: float = 0.01) -> DataFrame:
-    """Traffic totals with HyperLogLog++ distinct counts of users, sessions
-    and new users; page views stay exact.  Each aggregate keeps a fixed-size
-    sketch per site, so the final shuffle is bounded by the number of sites."""
-    span = resolve_span(events, preset, start, end, as_of)
-    rows = sessions_in_span(events, span)
-    totals = (rows.groupBy("site")
-              .agg(F.approx_count_distinct(F.xxhash64("user_id", "session_no"), rsd).alias("sessions"),
-                   F.approx_count_distinct("user_id", rsd).alias("totalUsers"),
-                   F.count_if(F.col("event_type") == "view").alias("screenPageViews"),
-                   F.approx_count_distinct(F.when(F.col("is_user_first"), F.col("user_id")), rsd)
-                   .alias("newUsers")))
-    sites = registry.select(F.lower("domain").alias("site")).distinct()
-    return (sites.join(totals, "site", "left")
-            .select("site", *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in METRICS]))
-
-
 def top_pages(events: DataFrame, preset="last_28", start=None, end=None, as_of=None,
               limit: int = 25) -> DataFrame:
     """Each site's paths with most page views (ties: path ascending, null last)."""

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitewatch.operators import audience as AU
 from sitewatch.operators import audit as A
 from sitewatch.operators import landing as LP
 from sitewatch.operators import traffic as TR
@@ -48,10 +49,18 @@ def traffic_totals(spark: SparkSession, data_dir: str, preset="last_28", start=N
 
 def approx_traffic_totals(spark: SparkSession, data_dir: str, preset="last_28", start=None,
                           end=None, as_of=None) -> DataFrame:
-    return TR.approx_traffic_totals(_events(spark, data_dir), tables.site_registry(spark, data_dir),
+    return AU.approx_traffic_totals(_events(spark, data_dir), tables.site_registry(spark, data_dir),
                                     preset, start, end, as_of)
 
 
+def active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.active_visitors(_events(spark, data_dir))
+
+
+def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AU.visitor_retention(_events(spark, data_dir))
+
+
 def top_pages(spark: SparkSession, data_dir: str, preset="last_28", start=None, end=None,
               as_of=None, limit: int = 25) -> DataFrame:
     return TR.top_pages(_events(spark, data_dir), preset, start, end, as_of, limit)
@@ -169,6 +178,27 @@ SELECT site, CAST(ts AS DATE) AS date, page_path AS pagePath,
 FROM rng GROUP BY ALL
 """
 
+ACTIVE_VISITORS_SQL = """
+WITH seen AS (SELECT DISTINCT site, user_id, CAST(ts AS DATE) AS day FROM traffic_events),
+cal AS (SELECT site, CAST(unnest(generate_series(min(day), (SELECT max(day) FROM seen), INTERVAL 1 DAY)) AS DATE) AS date
+        FROM seen GROUP BY site)
+SELECT c.site, c.date, count(DISTINCT user_id) FILTER (WHERE day = date) AS active_1,
+       count(DISTINCT user_id) FILTER (WHERE day > date - 7) AS active_7, count(DISTINCT user_id) AS active_28
+FROM cal c LEFT JOIN seen s ON s.site = c.site AND day BETWEEN date - 27 AND date
+GROUP BY ALL
+"""
+
+VISITOR_RETENTION_SQL = """
+WITH seen AS (SELECT DISTINCT site, user_id, CAST(date_trunc('week', ts) AS DATE) AS week FROM traffic_events),
+c AS (SELECT *, min(week) OVER (PARTITION BY site, user_id) AS cohort_week FROM seen),
+sizes AS (SELECT site, cohort_week, count(DISTINCT user_id) AS cohort_size FROM c GROUP BY ALL),
+grid AS (SELECT *, CAST(unnest(range((SELECT max(week) FROM seen) - cohort_week + 1)) AS INTEGER) AS days FROM sizes)
+SELECT g.site, g.cohort_week, days // 7 AS week_no, cohort_size, count(user_id) AS active,
+       count(user_id) / cohort_size AS retention
+FROM grid g LEFT JOIN c ON c.site = g.site AND c.cohort_week = g.cohort_week AND week = g.cohort_week + days
+WHERE days % 7 = 0 GROUP BY g.site, g.cohort_week, days, cohort_size
+"""
+
 LANDING_PAGES_SQL = f"""
 WITH {_SESSIONIZED_SQL},
 s AS (SELECT site, user_id, session_no, bool_or(is_user_first) AS is_new,
