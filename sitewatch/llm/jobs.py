@@ -85,7 +85,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document, learned from four of five folds."""
     docs = read(spark, data_dir, "documents")
-    scored = backoff_model.score_texts(docs, docs.where(fold(5) != 1))
+    scored = backoff_model.score_texts(docs, fold(5) != 1)
     return scored.withColumn("held_out", fold(5) == 1)
 
 
