@@ -29,11 +29,11 @@ from sitewatch.llm import codepoints as cp
 from sitewatch.llm.common import slices, stored
 
 END = np.uint64(0x5DEECE66D1234567)
-ORDER = 3
+ORDER = 2
 SMOOTHING = 4.0
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 # About so many n-grams, counted once per slice, make a part of the automaton.
-PART_GRAMS = 2_000_000
+PART_GRAMS = 1_000_000
 ONE = np.uint64(1)
 
 
