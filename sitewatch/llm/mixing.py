@@ -9,6 +9,7 @@ All steps are DataFrame operations; only the table of cells is iterated on.
 
 from __future__ import annotations
 
+import warnings
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,7 +69,8 @@ def rake(cells: DataFrame, targets: DataFrame, dimensions: list[str], most: floa
     without tokens are left out.  No factor exceeds ``most``: a value that
     would need more gets what it can, and the others keep their proportions.
     Sweeps end when one changes no factor by more than ``tolerance``,
-    relative to it; this is looked at after every few sweeps.
+    relative to it; this is looked at after every few sweeps.  A warning tells
+    when factors still change after ``max_sweeps``.
 
     ``cells`` has one row per combination of values in use, however many
     documents there are.  It stays in one partition, so sweeps need no shuffle.
@@ -95,6 +97,9 @@ def rake(cells: DataFrame, targets: DataFrame, dimensions: list[str], most: floa
         fitted = stored(_sweep(fitted.withColumn("__before", F.col("factor")), dimensions, most), "mixing-cells")
         if (fitted.agg(change).first()[0] or 0.0) <= tolerance:
             break
+    else:
+        warnings.warn(f"after {max_sweeps} sweeps the factors still change by more than {tolerance:g}; "
+                      "the sample may miss its targets")
     return fitted.select(*names, "factor")
 
 
