@@ -40,6 +40,14 @@ def test_terms_and_bigrams(page):
                      ("red socks", 1), ("socks next", 1)}
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bigrams_are_counted_without_a_shuffle(page):
+    assert "Exchange" not in plan_of(K.bigram_counts(page, K._ok_pages(page)))
+
+
 def test_huge_numbers_affect_only_their_own_cell(spark):
     line = '2025-01-06,2025-01-06T08:00:00Z,"a ""x"" b",search.example,99999999999999999999'
     rows = spark.createDataFrame([("bots/r/a/traffic_generated_2025-01-06.csv", 1, line)],
