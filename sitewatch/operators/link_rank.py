@@ -30,6 +30,18 @@ TOLERANCE = 2e-4
 ROUNDS_AT_ONCE = 8
 
 
+def next_round(edges: DataFrame, state: DataFrame) -> DataFrame:
+    """(id, weight, new) after what was new has moved on by one link.
+
+    Joined by shuffle: broadcasts of every round would add up on the driver.
+    """
+    kept, moved = F.when(F.col("share").isNull(), F.col("weight")), F.col("new") * F.col("share")
+    return (edges.join(state.hint("shuffle_hash"), edges["a"] == state["id"])
+            .select(F.col("b").alias("id"), kept.alias("weight"), moved.alias("new"))
+            .groupBy("id").agg(F.sum("weight").alias("weight"), F.coalesce(F.sum("new"), F.lit(0.0)).alias("new"))
+            .select("id", (F.col("weight") + F.col("new")).alias("weight"), "new"))
+
+
 def internal_link_rank(fetches: DataFrame, links: DataFrame | None = None, tolerance: float = TOLERANCE) -> DataFrame:
     """(site, report_date, url, inbound_pages, link_rank) of status-200 pages.
 
@@ -60,11 +72,7 @@ def internal_link_rank(fetches: DataFrame, links: DataFrame | None = None, toler
     rounds = 0
     while True:
         for _ in range(ROUNDS_AT_ONCE):
-            kept, moved = F.when(F.col("share").isNull(), F.col("weight")), F.col("new") * F.col("share")
-            state = (edges.join(state, edges["a"] == state["id"])
-                     .select(F.col("b").alias("id"), kept.alias("weight"), moved.alias("new"))
-                     .groupBy("id").agg(F.sum("weight").alias("weight"), F.coalesce(F.sum("new"), F.lit(0.0)).alias("new"))
-                     .select("id", (F.col("weight") + F.col("new")).alias("weight"), "new"))
+            state = next_round(edges, state)
         rounds += ROUNDS_AT_ONCE
         state = stored(state, f"round-{rounds}")
         # Each round adds less to every page, in the end 0.85 of the one before.

@@ -25,6 +25,14 @@ def plain_ranks(pages, edges):
     return dict(zip(pages, np.linalg.solve(np.eye(len(pages)) - 0.85 * follow, np.full(len(pages), 0.15 / len(pages))))), m.sum(1)
 
 
+def test_rank_rounds_broadcast_nothing(spark):
+    edges = spark.createDataFrame([(1, 2, 0.85), (1, 1, None), (2, 2, None)], "a long, b long, share double")
+    state = spark.createDataFrame([(1, 1.0, 1.0), (2, 1.0, 1.0)], "id long, weight double, new double")
+    moved = link_rank.next_round(edges, state)
+    assert {tuple(r) for r in moved.collect()} == {(1, 1.0, 0.0), (2, 1.85, 0.85)}
+    assert "Broadcast" not in moved._jdf.queryExecution().executedPlan().toString()
+
+
 def test_link_rank(spark):
     host = "https://a.example"
     link = lambda *to: page(body="".join(f'<a href="/{t}">x</a>' for t in to))
