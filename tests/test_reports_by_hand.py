@@ -45,7 +45,15 @@ def plan_of(df):
 
 
 def test_bigrams_are_counted_without_a_shuffle(page):
-    assert "Exchange" not in plan_of(K.bigram_counts(page, K._ok_pages(page)))
+    above = plan_of(K.bigram_counts(page)).split("Generate")
+    assert len(above) > 1 and "Exchange" not in above[0]
+
+
+def test_keyword_rows_never_spread_tokens(page):
+    assert "Generate" not in plan_of(K.page_keywords(page))
+    row = K.page_keywords(page).first()
+    assert row.top_words == "red(4), shoes(4), buy(1), socks(1), next(1)" and row.word_count == 12
+    assert row.top_bigrams.startswith("red shoes(3), shoes shoes(1), shoes buy(1)")
 
 
 def test_huge_numbers_affect_only_their_own_cell(spark):
