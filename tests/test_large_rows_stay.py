@@ -5,6 +5,7 @@ import os
 
 import pytest
 
+from sitewatch.operators import crawl as R
 from sitewatch.operators import keywords as K
 from sitewatch.operators.wanted import maybe_wanted
 from sitewatch.sources import schemas
@@ -54,3 +55,11 @@ def test_page_bodies_are_not_shuffled_for_keywords(spark, stored_pages, threshol
     assert "top_words" in columns and "html#" not in columns and "body#" not in columns
     rows = report.collect()
     assert len(rows) == 20 and {r.top_words for r in rows} == {"garden(2), tools(1)"}
+
+
+def test_page_bodies_are_not_shuffled_for_the_audit(spark, stored_pages, threshold, capsys):
+    threshold("-1")
+    audit = R.crawl_audit(visits(spark, stored_pages), stored_pages)
+    columns = shuffled(audit, capsys)
+    assert "h1_count" in columns and "html#" not in columns and "body#" not in columns
+    assert sorted(r.crawl_order for r in audit.collect()) == list(range(1, 21))
