@@ -8,7 +8,7 @@ import pytest
 from sitewatch.operators import crawl as R
 from sitewatch.operators import keywords as K
 from sitewatch.operators.wanted import maybe_wanted
-from sitewatch.sources import schemas
+from sitewatch.sources import ingest, schemas
 
 DAY = dt.date(2025, 3, 1)
 
@@ -63,3 +63,16 @@ def test_page_bodies_are_not_shuffled_for_the_audit(spark, stored_pages, thresho
     columns = shuffled(audit, capsys)
     assert "h1_count" in columns and "html#" not in columns and "body#" not in columns
     assert sorted(r.crawl_order for r in audit.collect()) == list(range(1, 21))
+
+
+def test_ingested_events_are_not_shuffled_when_read_back(spark, scratch_dir, threshold, capsys):
+    stamp = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
+    values = {"site": "a.example", "ts": stamp, "received_at": stamp, "event_type": "view", "device": "phone"}
+    names = schemas.TRAFFIC_EVENTS.fieldNames()
+    rows = [[{**values, "event_id": i, "user_id": i * 7919, "page_path": f"/{i * 104729}"}.get(f) for f in names]
+            for i in range(20000)]
+    spark.createDataFrame(rows, schemas.TRAFFIC_EVENTS).write.parquet(os.path.join(scratch_dir, "e"))
+    threshold("20000")
+    back = ingest.traffic_event_ingest(spark.read.parquet(os.path.join(scratch_dir, "e")), os.path.join(scratch_dir, "out"))
+    assert "page_path" not in shuffled(back, capsys)
+    assert back.count() == 20000
